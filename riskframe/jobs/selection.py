@@ -16,7 +16,7 @@ from riskframe.sources.tables import BUREAU_FEATURES, read_table
 
 
 def feature_statistics_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact moments and approximate quartiles of every bureau attribute, from a single scan."""
+    """Exact moments and approximate quartiles of every bureau attribute; only sketches are shuffled."""
     return describe_approximately(read_table(spark, data_dir, "bureau_matrix", spread=True), BUREAU_FEATURES)
 
 

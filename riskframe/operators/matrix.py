@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.errors import InputError
 from riskframe.functions.columns import named
 from riskframe.functions.numeric import finite_array
 from riskframe.operators.validation import require_columns, require_features
@@ -43,6 +44,19 @@ class FeatureMatrix:
         gathered = rows.select(*keys, *map(named, keep), *labels, finite_array(features).alias("values"))
         return cls(gathered, tuple(features), tuple(keys))
 
+    @classmethod
+    def from_train_and_test(
+        cls, train: DataFrame, test: DataFrame, keys: Sequence[str], features: Sequence[str], label: str
+    ) -> "FeatureMatrix":
+        """A labelled, divided matrix from two tables."""
+        if absent := [name for name in features if name not in test.columns]:
+            raise InputError(f"the test rows lack the features {', '.join(absent)}")
+        train, test = (
+            cls.from_columns(rows, keys, features, label).rows.withColumn("split_name", F.lit(name))
+            for name, rows in (("train", train), ("test", test))
+        )
+        return cls(train.union(test), tuple(features), tuple(keys))
+
     def values_of(self, features: Sequence[str]) -> Column:
         """The array of just these features, in the given order."""
         if tuple(features) == self.features:

@@ -1,6 +1,6 @@
 """Descriptive statistics of the columns of a table of any width."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +27,17 @@ def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def describe_values(values: DataFrame) -> DataFrame:
     """`describe` for (feature, value) rows."""
     quartiles = exact_quantiles(values, ["feature"], "value", QUARTILES)
-    return values.groupBy("feature").agg(*_moments()).join(quartiles, "feature", "left").select("feature", *DESCRIPTION)
+    described = with_pivots(values).groupBy("feature").agg(*moments())
+    return described.join(quartiles, "feature", "left").select("feature", *DESCRIPTION)
 
 
 def describe_approximately(rows: DataFrame, features: Sequence[str], rank_error: float = 0.0002) -> DataFrame:
-    """`describe` in one scan, with each quartile's rank off by at most `rank_error` of the values."""
+    """`describe` without shuffling values, each quartile's rank off by at most `rank_error` of the values."""
     sketch = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
     return (
-        numbers_by_feature(rows, features)
+        with_pivots(numbers_by_feature(rows, features))
         .groupBy("feature")
-        .agg(*_moments(), sketch.alias("quartiles"))
+        .agg(*moments(), sketch.alias("quartiles"))
         .withColumns({name: F.col("quartiles")[index] for index, name in enumerate(QUARTILES)})
         .select("feature", *DESCRIPTION)
     )
@@ -70,6 +71,32 @@ def string_profile(rows: DataFrame, features: Sequence[str], exact_up_to: int =
     return local_table(rows.sparkSession, corrected, profile.schema.toDDL())
 
 
+def with_pivots(values: DataFrame) -> DataFrame:
+    """Give (feature, value) rows their feature's rough mean as the `pivot` that `moments` needs."""
+    pivots = values.groupBy("feature").agg(bounded_mean(F.col("value")).alias("pivot"))
+    return values.join(per_feature(pivots), "feature")
+
+
+def moments(deviation: Callable[[Column], Column] = F.stddev_samp) -> list[Column]:
+    """Aggregates n_values, mean_value, std_value, min_value and max_value of `value`.
+
+    Sums are taken around the group's `pivot`, so a large common offset costs no digits.
+    """
+    offset = F.col("value") - F.col("pivot")
+    mean = F.least(F.greatest(F.max("pivot") + F.avg(offset), F.min("value")), F.max("value"))
+    return [
+        F.count("value").alias("n_values"),
+        mean.alias("mean_value"),
+        deviation(offset).alias("std_value"),
+        *_extremes(F.col("value")),
+    ]
+
+
+def per_feature(facts: DataFrame) -> DataFrame:
+    """Compute a table of one row per feature once. It is as long as the schema, and so safe to broadcast."""
+    return F.broadcast(local_table(facts.sparkSession, facts.collect(), facts.schema.toDDL()))
+
+
 def bounded_mean(number: Column) -> Column:
     """The mean, kept between the extremes so that rounding cannot move a constant off its value."""
     return F.least(F.greatest(F.avg(number), F.min(number)), F.max(number))
@@ -89,12 +116,3 @@ def _counts() -> list[Column]:
 
 def _extremes(number: Column) -> list[Column]:
     return [F.min(number).alias("min_value"), F.max(number).alias("max_value")]
-
-
-def _moments() -> list[Column]:
-    return [
-        F.count("value").alias("n_values"),
-        bounded_mean(F.col("value")).alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        *_extremes(F.col("value")),
-    ]
