@@ -21,6 +21,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def each_element(array: Column | str) -> Column:
+    """`posexplode` for arrays that are never empty.
+
+    For the plain form Spark adds a test for emptiness, which computes the whole array a second time.
+    """
+    return F.posexplode_outer(array)
+
+
+def slot_entry(slot: Column, value: Column) -> Column:
+    """One entry of a sparse vector."""
+    return F.struct(slot.alias("slot"), value.alias("value"))
+
+
 def random_order(keys: Sequence[str], seed: int, purpose: str) -> Column:
     """A uniform 64-bit number that depends only on the row's keys, never on partitioning or retries.
 

@@ -30,9 +30,12 @@ def canonical(number: Column) -> Column:
 
 
 def finite_array(columns: Sequence[str]) -> Column:
-    """The columns as one array of finite doubles or nulls, parsed in one call however many there are."""
-    doubles = (f"CAST({quoted(column)} AS DOUBLE)" for column in columns)
-    return F.expr("array(" + ", ".join(f"IF(abs({x}) < DOUBLE('inf'), {x}, NULL)" for x in doubles) + ")")
+    """The columns as one array of finite doubles or nulls.
+
+    One lambda serves all of them; an expression per column would outgrow what the JVM compiles.
+    """
+    doubles = ", ".join(f"CAST({quoted(column)} AS DOUBLE)" for column in columns)
+    return F.transform(F.expr(f"array({doubles})"), finite)
 
 
 def is_number(text: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.explain import attributions
 from riskframe.functions.scores import is_probability, rejects
-from riskframe.jobs.inputs import LOG_THRESHOLD
+from riskframe.jobs.inputs import LOG_THRESHOLD, application_matrix
 from riskframe.operators.relational import latest_per_key
 from riskframe.operators.statistics import DESCRIPTION, describe
 from riskframe.sources.tables import NUMERIC_FEATURES, read_table
@@ -50,7 +50,7 @@ def shap_interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution over all applications of each model's ten most important numeric features."""
     top = attributions.top_features(_logged(spark, data_dir).where(F.col("feature").isin(*NUMERIC_FEATURES)), top=10)
-    described = describe(read_table(spark, data_dir, "applications", spread=True), NUMERIC_FEATURES)
+    described = describe(application_matrix(spark, data_dir, NUMERIC_FEATURES))
     return top.join(described, "feature").select("model_name", "feature", "place", *DESCRIPTION)
 
 

@@ -7,7 +7,6 @@ from riskframe.explain import background, shap
 from riskframe.explain.surrogate import local_explanations
 from riskframe.jobs.inputs import application_matrix, bureau_matrix, champion, message_matrix
 from riskframe.models.training import fit_boosted_trees, training_set
-from riskframe.operators.relational import numbers_by_feature
 from riskframe.operators.splitting import uniform_sample
 from riskframe.plans.report import analyze_model
 from riskframe.sources.storage import new_folder
@@ -63,17 +62,16 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quartile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's quartile bins, from which local explanations draw neighbours."""
-    values = numbers_by_feature(read_table(spark, data_dir, "applications", spread=True), NUMERIC_FEATURES)
-    return background.quartile_bins(values).drop("edges")
+    return background.quartile_bins(application_matrix(spark, data_dir, NUMERIC_FEATURES)).drop("edges")
 
 
 def local_surrogate_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every message that the champion rejects, the ten weights of a linear model of its surroundings."""
     saved = champion(spark, data_dir)
     features = saved.model.features
-    past = numbers_by_feature(read_table(spark, data_dir, "applications", spread=True), features)
+    bins = background.quartile_bins(application_matrix(spark, data_dir, features))
     rejected = shap.rejected_rows(message_matrix(spark, data_dir, features), saved.model, saved.threshold)
-    explained = local_explanations(rejected, saved.model, background.quartile_bins(past))
+    explained = local_explanations(rejected, saved.model, bins)
     return explained.select("message_id", "place", "feature", "bin_no", "weight", "pd")
 
 

@@ -12,12 +12,12 @@ from riskframe.operators.curves import mark_sharp_drop
 from riskframe.operators.statistics import describe_approximately
 from riskframe.plans import select
 from riskframe.sources.storage import new_folder, write_tables
-from riskframe.sources.tables import BUREAU_FEATURES, read_table
+from riskframe.sources.tables import read_table
 
 
 def feature_statistics_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact moments and approximate quartiles of every bureau attribute; only sketches are shuffled."""
-    return describe_approximately(read_table(spark, data_dir, "bureau_matrix", spread=True), BUREAU_FEATURES)
+    return describe_approximately(bureau_matrix(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

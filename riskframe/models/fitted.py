@@ -5,9 +5,8 @@ explainer serve both. Their methods take a batch as a (features, rows) matrix wi
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +29,7 @@ class Fork(NamedTuple):
     right: "Node"
     cover: int = 0
 
-    def goes_left(self, columns: np.ndarray) -> np.ndarray:
+    def goes_left(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         values = columns[self.feature]
         return ~(values > self.cut) if self.missing_left else values <= self.cut
 
@@ -53,18 +52,19 @@ def leaves_of(tree: Node) -> list[Leaf]:
     return [node for node in nodes_of(tree) if isinstance(node, Leaf)]
 
 
-def leaf_numbers(tree: Node, columns: np.ndarray) -> np.ndarray:
-    """For each row, the index in `leaves_of` of the leaf that it reaches."""
-    numbers = count()
+def leaf_numbers(tree: Node, columns: Sequence[np.ndarray]) -> np.ndarray:
+    """For each row, the index in `leaves_of` of the leaf that it reaches. Columns broadcast together."""
+    n_leaves = len(leaves_of(tree))
+    numbers = iter(np.arange(n_leaves, dtype=np.min_scalar_type(n_leaves)))
 
     def reached(node: Node) -> np.ndarray:
         if isinstance(node, Leaf):
-            return np.int32(next(numbers))
+            return next(numbers)
         left, right = reached(node.left), reached(node.right)
         # Arithmetic has no branches to mispredict, which makes it several times faster than np.where.
-        return right + node.goes_left(columns) * (left - right)
+        return right - node.goes_left(columns).view(np.uint8) * (right - left)
 
-    return np.broadcast_to(reached(tree), columns.shape[1])
+    return reached(tree) if n_leaves > 1 else np.zeros(columns[0].shape[-1], int)
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,11 +82,12 @@ class TreeModel:
 
     def margin(self, columns: np.ndarray) -> np.ndarray:
         """The output that contributions add up to: log-odds, or a forest's probability."""
-        total = np.full(columns.shape[1], self.base_margin)
-        for tree in self.trees:
-            values = self.tree_weight * np.array([leaf.value for leaf in leaves_of(tree)])
-            total += values.take(leaf_numbers(tree, columns))
-        return total
+        outputs = (self.output_of(tree, columns) for tree in self.trees)
+        return sum(outputs, np.full(columns.shape[1], self.base_margin))
+
+    def output_of(self, tree: Node, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """What one of the trees adds to the margin."""
+        return np.take([self.tree_weight * leaf.value for leaf in leaves_of(tree)], leaf_numbers(tree, columns))
 
     def probability(self, margin: np.ndarray) -> np.ndarray:
         """The default probability at these margins."""

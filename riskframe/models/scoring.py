@@ -51,8 +51,7 @@ def decide(matrix: FeatureMatrix, model: Model, threshold: float | None) -> Data
 
 def scores_by_model(matrix: FeatureMatrix, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """One row per matrix row and model: the `keep` columns, model_no from 0 and score."""
-    scored = matrix.rows.withColumn("scores", default_probabilities(matrix, models))
-    return scored.select(*keep, F.posexplode("scores").alias("model_no", "score"))
+    return matrix.rows.select(*keep, F.posexplode(default_probabilities(matrix, models)).alias("model_no", "score"))
 
 
 def auc_by_split(matrix: FeatureMatrix, models: Sequence[Model]) -> list[dict[str, float | None]]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
-from riskframe.functions.columns import named
+from riskframe.functions.columns import each_element, let, named
 from riskframe.functions.numeric import finite_array
 from riskframe.operators.validation import require_columns, require_features
 from riskframe.session import parallelism
@@ -63,8 +63,8 @@ class FeatureMatrix:
             return F.col("values")
         require_columns(self.features, features)
         index = {name: position for position, name in enumerate(self.features)}
-        positions = np.array([index[name] for name in features], np.int32)
-        return F.transform(F.lit(positions), lambda position: F.col("values")[position])
+        positions = F.lit(np.array([index[name] for name in features], np.int32))
+        return let(F.col("values"), lambda values: F.transform(positions, lambda position: values[position]))
 
     def select(self, features: Sequence[str]) -> "FeatureMatrix":
         """The same rows with just these features."""
@@ -90,14 +90,17 @@ class FeatureMatrix:
         """The matrix stored in the shared folder, for stages that read it many times."""
         return self.with_rows(materialize(self.rows, "matrix"))
 
-    def feature_at(self, index: Column) -> Column:
+    def feature_at(self, slot: Column) -> Column:
         """The name of the feature at a position of the array."""
-        return F.get(F.lit(list(self.features)), index)
+        return F.get(F.lit(list(self.features)), slot)
 
-    def cells(self) -> DataFrame:
-        """One (feature, value) row per cell."""
-        cells = self.rows.select(F.posexplode("values").alias("index", "value"))
-        return cells.select(self.feature_at(F.col("index")).alias("feature"), (F.col("value") + 0.0).alias("value"))
+    def cells(self, *keep: str) -> DataFrame:
+        """One (slot, value) row per cell, so that one short aggregate serves a matrix of any width."""
+        return self.rows.select(*keep, each_element("values").alias("slot", "value"))
+
+    def by_name(self, per_slot: DataFrame) -> DataFrame:
+        """A result about `cells`, with the `feature` in place of the slot."""
+        return per_slot.withColumn("slot", self.feature_at(F.col("slot"))).withColumnRenamed("slot", "feature")
 
 
 def to_columns(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import quoted
-from riskframe.functions.numeric import canonical
-
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys the way `groupBy` forms groups: null is a key like any other."""
@@ -16,15 +13,6 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
 
 
-def numbers_by_feature(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Numeric columns as (feature, value) rows, null unless finite.
-
-    One short aggregate over this form serves tables of any width.
-    """
-    doubles = rows.selectExpr(*(f"CAST({quoted(name)} AS DOUBLE) AS {quoted(name)}" for name in features))
-    return doubles.unpivot([], None, "feature", "value").withColumn("value", canonical(F.col("value")))
-
-
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is greatest by the `order` columns, null being least.
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import named
-from riskframe.functions.numeric import is_number, parse_number
+from riskframe.functions.numeric import canonical, is_number, parse_number
+from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.ordering import exact_quantiles
-from riskframe.operators.relational import numbers_by_feature
 from riskframe.session import local_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -19,33 +19,29 @@ SKETCH_BITS = 14
 EXACT_DISTINCT_UP_TO = 1000
 
 
-def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def describe(matrix: FeatureMatrix) -> DataFrame:
     """Per feature, the eight statistics of `DESCRIPTION` over its finite values, all exact."""
-    return describe_values(numbers_by_feature(rows, features))
+    quartiles = exact_quantiles(matrix.cells(), ["slot"], "value", QUARTILES)
+    described = cells_with_pivots(matrix).groupBy("slot").agg(*moments()).join(quartiles, "slot", "left")
+    return matrix.by_name(described.select("slot", *DESCRIPTION))
 
 
-def describe_values(values: DataFrame) -> DataFrame:
-    """`describe` for (feature, value) rows."""
-    quartiles = exact_quantiles(values, ["feature"], "value", QUARTILES)
-    described = with_pivots(values).groupBy("feature").agg(*moments())
-    return described.join(quartiles, "feature", "left").select("feature", *DESCRIPTION)
-
-
-def describe_approximately(rows: DataFrame, features: Sequence[str], rank_error: float = 0.0002) -> DataFrame:
-    """`describe` without shuffling values, each quartile's rank off by at most `rank_error` of the values."""
+def describe_approximately(matrix: FeatureMatrix, rank_error: float = 0.0004) -> DataFrame:
+    """`describe` without shuffling values, each quartile's rank off by at most `rank_error` of them."""
     sketch = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
-    return (
-        with_pivots(numbers_by_feature(rows, features))
-        .groupBy("feature")
+    return matrix.by_name(
+        cells_with_pivots(matrix)
+        .groupBy("slot")
         .agg(*moments(), sketch.alias("quartiles"))
         .withColumns({name: F.col("quartiles")[index] for index, name in enumerate(QUARTILES)})
-        .select("feature", *DESCRIPTION)
+        .select("slot", *DESCRIPTION)
     )
 
 
 def number_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per numeric or boolean feature: n_rows, and n_values, min_value and max_value of the finite values."""
-    return numbers_by_feature(rows, features).groupBy("feature").agg(*_counts(), *_extremes(F.col("value")))
+    matrix = FeatureMatrix.from_columns(rows, [], features)
+    return matrix.by_name(matrix.cells().groupBy("slot").agg(*_counts(), *_extremes(F.col("value"))))
 
 
 def string_profile(rows: DataFrame, features: Sequence[str], exact_up_to: int = EXACT_DISTINCT_UP_TO) -> DataFrame:
@@ -71,10 +67,10 @@ def string_profile(rows: DataFrame, features: Sequence[str], exact_up_to: int =
     return local_table(rows.sparkSession, corrected, profile.schema.toDDL())
 
 
-def with_pivots(values: DataFrame) -> DataFrame:
-    """Give (feature, value) rows their feature's rough mean as the `pivot` that `moments` needs."""
-    pivots = values.groupBy("feature").agg(bounded_mean(F.col("value")).alias("pivot"))
-    return values.join(per_feature(pivots), "feature")
+def cells_with_pivots(matrix: FeatureMatrix) -> DataFrame:
+    """The matrix's cells, each with its feature's rough mean as the `pivot` that `moments` needs."""
+    pivots = matrix.cells().groupBy("slot").agg(bounded_mean(F.col("value")).alias("pivot"))
+    return matrix.cells().join(per_feature(pivots), "slot")
 
 
 def moments(deviation: Callable[[Column], Column] = F.stddev_samp) -> list[Column]:
@@ -115,4 +111,4 @@ def _counts() -> list[Column]:
 
 
 def _extremes(number: Column) -> list[Column]:
-    return [F.min(number).alias("min_value"), F.max(number).alias("max_value")]
+    return [canonical(F.min(number)).alias("min_value"), canonical(F.max(number)).alias("max_value")]
