@@ -3,7 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from riskframe.errors import InputError
+
 SEED = 42
+THRESHOLD_METHODS = ("business", "roc", "f1", "hybrid")
 
 # A search space maps each parameter to a list of choices, an inclusive integer range
 # such as (3, 7), or an inclusive real range such as (0.01, 0.3).
@@ -43,6 +46,19 @@ class EncoderSettings:
     max_inline_categories: int = 500
 
 
+@dataclass(frozen=True)
+class RuleSettings:
+    """Size and regularisation of the boosted trees that are fitted from sums."""
+
+    n_trees: int = 200
+    learning_rate: float = 0.3
+    n_bins: int = 16
+    l2_penalty: float = 5.0
+    # A tree's gain behaves like a chi-squared statistic, so this keeps small tables from fitting noise.
+    min_gain: float = 5.0
+    n_passes: int = 3
+
+
 @dataclass(frozen=True)
 class SelectionSettings:
     """Floors of the two elimination stages and the model that they refit."""
@@ -51,10 +67,9 @@ class SelectionSettings:
     permutation_floor: int = 20
     n_shuffles: int = 10
     twin_correlation: float = 0.995
-    # Refitted dozens of times, so smaller than a model that would be put to use.
-    booster: Mapping[str, float] = field(
-        default_factory=lambda: {"n_trees": 16, "max_depth": 3, "learning_rate": 0.4}
-    )
+    rules: RuleSettings = RuleSettings()
+    # With parameters of `fit_boosted_trees` here, MLlib refits every subset, at one pass per tree level.
+    booster: Mapping[str, float] | None = None
     seed: int = SEED
 
 
@@ -78,6 +93,10 @@ class ThresholdSettings:
     cost_fp: float = 1
     cost_fn: float = 5
 
+    def __post_init__(self) -> None:
+        if self.method not in THRESHOLD_METHODS:
+            raise InputError(f"unknown threshold method {self.method!r}; choose one of {', '.join(THRESHOLD_METHODS)}")
+
 
 @dataclass(frozen=True)
 class ExplainSettings:

@@ -1,6 +1,7 @@
 """General building blocks for column expressions."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often the array lambdas in `body` use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def constant(value: Sequence, data_type: str) -> Column:
+    """An array literal. `lit` would call into the JVM once per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def each_element(array: Column | str) -> Column:

@@ -1,12 +1,8 @@
 """Cleaning and parsing of numbers. Null is the only mark for a missing number."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import quoted
-
 INFINITY = float("inf")
 
 # Plain decimal or scientific notation in ASCII digits, with optional spaces around it.
@@ -29,15 +25,6 @@ def canonical(number: Column) -> Column:
     return finite(number) + 0.0
 
 
-def finite_array(columns: Sequence[str]) -> Column:
-    """The columns as one array of finite doubles or nulls.
-
-    One lambda serves all of them; an expression per column would outgrow what the JVM compiles.
-    """
-    doubles = ", ".join(f"CAST({quoted(column)} AS DOUBLE)" for column in columns)
-    return F.transform(F.expr(f"array({doubles})"), finite)
-
-
 def is_number(text: Column) -> Column:
     """Whether the whole text is a number; 'inf', '1d' and '0x1p3', which a cast would take, are not."""
     return text.rlike(NUMBER_PATTERN)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.scores import clip_probability, log_odds
-from riskframe.jobs.inputs import LOG_THRESHOLD, MODEL, MODEL_SPLIT, score_log
+from riskframe.jobs.inputs import LOG_THRESHOLD, MODEL, MODEL_SPLIT, ranked_by_split, score_log
 from riskframe.operators import decisions, ranking, ranking_sketch
+from riskframe.operators.ranking import Ranking
 from riskframe.operators.relational import latest_per_key
 from riskframe.operators.thresholds import choose_thresholds
 from riskframe.sources.tables import read_table
@@ -19,7 +20,7 @@ def pd_log_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of every model's ROC curve, on train and on test rows."""
-    return ranking.roc_points(score_log(spark, data_dir, "train", "test"), MODEL_SPLIT)
+    return ranked_by_split(spark, data_dir).roc_points()
 
 
 def roc_curves_thinned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +32,12 @@ def auc_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC and Gini per model on train rows, test rows and all of them; a gap shows overfitting."""
     own_and_all = F.explode(F.array("split_name", F.lit("all")))
     scores = score_log(spark, data_dir, "train", "test").withColumn("split_name", own_and_all)
-    return ranking.ranking_quality(scores, MODEL_SPLIT).drop("ks", "ks_score")
+    return Ranking.of(scores, MODEL_SPLIT).quality().drop("ks", "ks_score")
 
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The widest gap between good and bad borrowers' score distributions, and the score where it lies."""
-    quality = ranking.ranking_quality(score_log(spark, data_dir, "train", "test"), MODEL_SPLIT)
-    return quality.select(*MODEL_SPLIT, "ks", "ks_score")
+    return ranked_by_split(spark, data_dir).quality().select(*MODEL_SPLIT, "ks", "ks_score")
 
 
 def auc_ks_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +52,20 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and ten quality metrics per model and split, at threshold 0.5."""
-    return decisions.quality_metrics(score_log(spark, data_dir, "train", "test"), MODEL_SPLIT, LOG_THRESHOLD)
+    return decisions.quality_metrics(ranked_by_split(spark, data_dir), LOG_THRESHOLD)
 
 
 def gini_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini and KS of every model within each sales partner, to find channels where it does not work."""
     by = [*MODEL, "partner_id"]
-    quality = ranking.ranking_quality(score_log(spark, data_dir), by)
+    quality = Ranking.of(score_log(spark, data_dir), by).quality()
     named = quality.join(read_table(spark, data_dir, "partners"), "partner_id", "left")
     return named.select(*by, "partner_name", "n_good", "n_bad", "gini", "ks")
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, each model's AUC and the approvals at the threshold chosen on its test rows."""
-    thresholds = choose_thresholds(score_log(spark, data_dir, "test"), MODEL)
+    thresholds = choose_thresholds(Ranking.of(score_log(spark, data_dir, "test"), MODEL))
     month = F.trunc(F.col("scored_at").cast("date"), "month")
     dated = score_log(spark, data_dir).where(F.col("scored_at").isNotNull()).withColumn("score_month", month)
     return decisions.backtest(dated, MODEL, "score_month", thresholds)

@@ -28,8 +28,7 @@ def tree_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit boosted trees on the bureau's train loans and split every test loan's log-odds among features."""
     matrix = bureau_matrix(spark, data_dir)
-    with training_set(matrix) as training:
-        model = shap.with_covers(fit_boosted_trees(training), matrix.split("train"))
+    model = shap.with_covers(fit_boosted_trees(training_set(matrix)), matrix.split("train"))
     explained = shap.with_contributions(matrix.split("test"), model)
     base_value = F.lit(shap.base_value(model)).alias("base_value")
     return shap.attribution_rows(explained).select("loan_id", *_ATTRIBUTION, base_value, F.col("margin").alias("log_odds"))

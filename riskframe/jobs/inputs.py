@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.matrix import FeatureMatrix
-from riskframe.operators.ranking import labelled_scores
+from riskframe.operators.ranking import Ranking, labelled_scores
 from riskframe.sources.model_store import SavedModel, read_saved_model
 from riskframe.sources.tables import BUREAU_FEATURES, LABEL, read_messages, read_table
 
@@ -42,3 +42,8 @@ def score_log(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
     """The logged scores that are valid and labelled, of the named splits or of any."""
     scores = labelled_scores(read_table(spark, data_dir, "model_scores"), "score", LABEL)
     return scores.where(F.col("split_name").isin(*splits)) if splits else scores
+
+
+def ranked_by_split(spark: SparkSession, data_dir: str) -> Ranking:
+    """Every model's logged scores in order, those of train rows apart from those of test rows."""
+    return Ranking.of(score_log(spark, data_dir, "train", "test"), MODEL_SPLIT)

@@ -42,7 +42,7 @@ def numeric_string_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_counts_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different values each string feature has, to foresee its kind and encoded width."""
     limit = EncoderSettings().text_min_distinct
-    profile = string_profile(read_table(spark, data_dir, "applications"), STRING_FEATURES)
+    profile = string_profile(read_table(spark, data_dir, "applications"), STRING_FEATURES, limit)
     return profile.select("feature", "n_values", "n_distinct", (F.col("n_distinct") > limit).alias(f"over_{limit}"))
 
 
@@ -54,8 +54,8 @@ def duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 80/20 split with equal class shares, from which repeated applications are kept out."""
-    split = splitting.stratified_split(read_table(spark, data_dir, "applications"), _KEY, APPLICATION_FEATURES, LABEL)
-    return split.rows.select(*_KEY, LABEL, "is_duplicate", "split_name")
+    applications = read_table(spark, data_dir, "applications")
+    return splitting.stratified_split(applications, _KEY, APPLICATION_FEATURES, LABEL).assignments
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import finite
 from riskframe.jobs.inputs import application_matrix, bureau_matrix, champion
 from riskframe.models import importance
-from riskframe.models.elimination import eliminator
+from riskframe.models.elimination import Eliminator
 from riskframe.operators import correlation
 from riskframe.operators.curves import mark_sharp_drop
 from riskframe.operators.statistics import describe_approximately
@@ -53,15 +53,13 @@ def sharp_drop_point(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini against the number of bureau attributes while the least used are dropped, down to 25."""
     matrix = bureau_matrix(spark, data_dir)
-    with eliminator(matrix) as eliminate:
-        return eliminate.by_split_count(matrix.features).curve.drop("stage_name", "removed_importance")
+    return Eliminator(matrix).by_split_count(matrix.features).curve.drop("stage_name", "removed_importance")
 
 
 def permutation_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini against the number of bureau attributes while the least needed is dropped, down to 20."""
     matrix = bureau_matrix(spark, data_dir)
-    with eliminator(matrix) as eliminate:
-        curve = eliminate.by_permutation(matrix.features).curve
+    curve = Eliminator(matrix).by_permutation(matrix.features).curve
     removed = F.col("removed")[0].alias("removed_feature")
     return curve.select("round_no", "n_features", removed, "removed_importance", "train_gini", "test_gini", "is_chosen")
 

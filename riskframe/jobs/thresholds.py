@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.config import ThresholdSettings
-from riskframe.jobs.inputs import LOG_THRESHOLD, MODEL, MODEL_SPLIT, score_log
-from riskframe.operators import decisions, ranking, thresholds
+from riskframe.jobs.inputs import LOG_THRESHOLD, MODEL, MODEL_SPLIT, ranked_by_split, score_log
+from riskframe.operators import decisions, thresholds
 from riskframe.plans import decide
 from riskframe.sources.storage import new_folder, write_tables
 from riskframe.sources.tables import read_table
@@ -34,18 +34,18 @@ def f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score that best separates bad from good borrowers on the ROC curve."""
-    return ranking.youden_points(score_log(spark, data_dir, "train", "test"), MODEL_SPLIT)
+    return ranked_by_split(spark, data_dir).youden_points()
 
 
 def hybrid_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost, ROC and F1 thresholds, and the blend of them that decisions are made with."""
-    found = thresholds.thresholds_by_method(score_log(spark, data_dir, "train", "test"), MODEL_SPLIT)
+    found = thresholds.thresholds_by_method(ranked_by_split(spark, data_dir))
     return found.withColumnRenamed("hybrid_threshold", "threshold")
 
 
 def recall_target_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most lenient threshold that still rejects four in five bad borrowers."""
-    return ranking.recall_points(score_log(spark, data_dir, "train", "test"), MODEL_SPLIT)
+    return ranked_by_split(spark, data_dir).recall_points()
 
 
 def approval_impact(spark: SparkSession, data_dir: str) -> DataFrame:

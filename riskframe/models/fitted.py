@@ -4,13 +4,16 @@ Models trained here and models loaded from the tree tables take the same form, s
 explainer serve both. Their methods take a batch as a (features, rows) matrix with NaN for missing.
 """
 
+import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
+BELOW_ALL, ABOVE_ALL = -sys.float_info.max, sys.float_info.max
+
 
 class Leaf(NamedTuple):
     """The end of a path; `cover` is the number of training rows that reached it."""
@@ -29,14 +32,30 @@ class Fork(NamedTuple):
     right: "Node"
     cover: int = 0
 
-    def goes_left(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        values = columns[self.feature]
-        return ~(values > self.cut) if self.missing_left else values <= self.cut
-
 
 Node = Leaf | Fork
 
 
+class Split(Protocol):
+    """Whatever divides rows as a `Fork` does."""
+
+    feature: int
+    cut: float
+    missing_left: bool
+
+
+def goes_left(split: Split, columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Which rows take the left side."""
+    values = columns[split.feature]
+    return ~(values > split.cut) if split.missing_left else values <= split.cut
+
+
+def sigmoid(margin: np.ndarray) -> np.ndarray:
+    """The probabilities that have these log-odds."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-margin))
+
+
 def nodes_of(tree: Node) -> Iterator[Node]:
     """All nodes, parents first and from left to right."""
     waiting = [tree]
@@ -62,7 +81,7 @@ def leaf_numbers(tree: Node, columns: Sequence[np.ndarray]) -> np.ndarray:
             return next(numbers)
         left, right = reached(node.left), reached(node.right)
         # Arithmetic has no branches to mispredict, which makes it several times faster than np.where.
-        return right - node.goes_left(columns).view(np.uint8) * (right - left)
+        return right - goes_left(node, columns).view(np.uint8) * (right - left)
 
     return reached(tree) if n_leaves > 1 else np.zeros(columns[0].shape[-1], int)
 
@@ -80,6 +99,11 @@ class TreeModel:
     def tree_weight(self) -> float:
         return 1 / len(self.trees) if self.is_forest else 1.0
 
+    @property
+    def even_margin(self) -> float:
+        """The margin at which the probability is one half."""
+        return 0.5 if self.is_forest else 0.0
+
     def margin(self, columns: np.ndarray) -> np.ndarray:
         """The output that contributions add up to: log-odds, or a forest's probability."""
         outputs = (self.output_of(tree, columns) for tree in self.trees)
@@ -91,7 +115,7 @@ class TreeModel:
 
     def probability(self, margin: np.ndarray) -> np.ndarray:
         """The default probability at these margins."""
-        return np.clip(margin, 0.0, 1.0) if self.is_forest else _sigmoid(margin)
+        return np.clip(margin, 0.0, 1.0) if self.is_forest else sigmoid(margin)
 
     def first_trees(self, n_trees: int) -> "TreeModel":
         """The model that a fit stopping after this many trees gives."""
@@ -102,6 +126,18 @@ class TreeModel:
         counts = Counter(node.feature for tree in self.trees for node in nodes_of(tree) if isinstance(node, Fork))
         return {name: counts[index] for index, name in enumerate(self.features)}
 
+    def without_unused_features(self) -> "TreeModel":
+        """The same model, asking only for the features that its trees split on."""
+        used = tuple(name for name, n_splits in self.split_counts().items() if n_splits)
+
+        def renumbered(node: Node) -> Node:
+            if isinstance(node, Leaf):
+                return node
+            feature = used.index(self.features[node.feature])
+            return node._replace(feature=feature, left=renumbered(node.left), right=renumbered(node.right))
+
+        return replace(self, features=used, trees=tuple(map(renumbered, self.trees)))
+
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
@@ -122,12 +158,7 @@ class LinearModel:
 
     def probability(self, margin: np.ndarray) -> np.ndarray:
         """The default probability at these margins."""
-        return _sigmoid(margin)
+        return sigmoid(margin)
 
 
 Model = TreeModel | LinearModel
-
-
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-margin))

@@ -1,0 +1,188 @@
+"""Boosted trees fitted from sums, for work that needs many models.
+
+MLlib passes over the rows once per tree level, so refitting dozens of feature subsets, or fitting
+thousands of segments, would take thousands of passes. Here the shapes of the trees are fixed first: each
+is a rule, one branch that a row follows or not (Friedman and Popescu, 2008). One Spark aggregate then sums
+the normal equations of the log loss over all rules, and boosting on any subset of them reads only that.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.config import RuleSettings
+from riskframe.functions.scores import clip_probability, log_odds
+from riskframe.models.fitted import ABOVE_ALL, Fork, Leaf, Node, TreeModel, goes_left, sigmoid
+from riskframe.operators.matrix import FeatureMatrix, from_columns, to_columns
+
+# The equations are a square of this width in every task: 128 MB.
+MAX_RULES = 4000
+ROWS_PER_PRODUCT = 2000
+# Factors are multiples of this, so their sums are exact, and the same in any order of rows or tasks.
+GRAIN = 2.0**-8
+
+
+class Turn(NamedTuple):
+    """One side of a split."""
+
+    feature: int
+    cut: float
+    missing_left: bool
+    is_left: bool = True
+
+
+Rule = tuple[Turn, ...]
+
+
+@dataclass(frozen=True)
+class RuleSummary:
+    """All that boosting needs to know about a table: its rules, and their equations summed over its rows."""
+
+    features: tuple[str, ...]
+    rules: Sequence[Rule]
+    equations: np.ndarray
+    settings: RuleSettings
+
+    def fit(self, features: Sequence[str]) -> TreeModel:
+        """Boosted trees that use only these features. This runs no Spark job."""
+        allowed = {self.features.index(name) for name in features}
+        costs = [len(rule) if all(turn.feature in allowed for turn in rule) else np.inf for rule in self.rules]
+        base_margin, steps = boost(self.equations, self.settings, costs)
+        return TreeModel(self.features, tuple(_as_tree(self.rules[rule], step) for rule, step in steps), base_margin)
+
+
+def summarise(train: FeatureMatrix, rules: Sequence[Rule], settings: RuleSettings = RuleSettings()) -> RuleSummary:
+    """Sum the equations over all rows, a few times over, each time around the model that the last sums gave."""
+    weights = np.zeros(1 + len(rules))
+    weights[0] = train.rows.agg(log_odds(clip_probability(F.avg("label")))).first()[0]
+    for _ in range(settings.n_passes):
+        equations = _equations_of_table(train, rules, weights)
+        weights = boosted_weights(equations, settings, costs=list(map(len, rules)))
+    return RuleSummary(train.features, rules, equations, settings)
+
+
+def quantile_splits(matrix: FeatureMatrix, by: Sequence[str], n_bins: int) -> DataFrame:
+    """Per group, the sorted array `splits` of feature, cut and missing_left.
+
+    Every feature is cut at its quantiles, with gaps on the median's side, and one more split sets gaps apart.
+    """
+    levels = [number / n_bins for number in range(n_bins)]
+    features = matrix.cells(*by).groupBy(*by, F.col("slot").alias("feature")).agg(
+        F.percentile_approx("value", levels, 20 * n_bins).alias("quantiles"),
+        F.max("value").alias("largest"),
+        (F.count("value") < F.count("*")).alias("has_gaps"),
+    )
+    cut = F.col("cut")
+    divides = cut < F.col("largest")
+    return (
+        features.withColumn("cut", F.explode(F.array_distinct(F.array_append("quantiles", ABOVE_ALL))))
+        .where(divides | ((cut == ABOVE_ALL) & F.col("has_gaps")))
+        .withColumn("missing_left", divides & (cut >= F.col("quantiles")[n_bins // 2]))
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "cut", "missing_left"))).alias("splits"))
+    )
+
+
+def branches_of(node: Node, path: Rule = ()) -> Iterator[Rule]:
+    """The paths to a tree's nodes that involve several features, which single splits cannot express."""
+    if len({turn.feature for turn in path}) > 1:
+        yield path
+    if isinstance(node, Fork):
+        for child, is_left in ((node.left, True), (node.right, False)):
+            yield from branches_of(child, (*path, Turn(node.feature, node.cut, node.missing_left, is_left)))
+
+
+def equations_of_rows(
+    columns: np.ndarray, labels: np.ndarray, rules: Sequence[Rule], weights: np.ndarray
+) -> np.ndarray:
+    """Some rows' share of the weighted least-squares problem that stands in for the log loss near `weights`.
+
+    It is the Gram matrix of a constant, one 0/1 column per rule, and the working response.
+    """
+    equations = np.zeros((len(rules) + 2,) * 2)
+    for start in range(0, len(labels), ROWS_PER_PRODUCT):
+        values, bad = columns[:, start : start + ROWS_PER_PRODUCT], labels[start : start + ROWS_PER_PRODUCT]
+        design = np.ones((len(rules) + 2, len(bad)))
+        for follows, rule in zip(design[1:-1], rules, strict=True):
+            for turn in rule:
+                follows *= goes_left(turn, values) == turn.is_left
+        margin = weights @ design[:-1]
+        pd = sigmoid(margin)
+        scale = np.maximum(_rounded(np.sqrt(pd * (1 - pd)), GRAIN), GRAIN)
+        design *= scale
+        design[-1] = _rounded(scale * margin + (bad - pd) / scale, GRAIN)
+        equations += design @ design.T
+    return equations
+
+
+def summed_equations(shares: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add up the arrays `sums` per group and `line`. Each line of the matrix has its own reducer."""
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
+    return shares.groupBy(*by, "line").agg(total.alias("sums"))
+
+
+def boost(
+    equations: np.ndarray, settings: RuleSettings, costs: Sequence[float] | float = 1
+) -> tuple[float, list[tuple[int, float]]]:
+    """The base margin, and each tree as its rule and the log-odds that it adds.
+
+    Every step takes the rule with the greatest gain for its cost, so a longer rule has to earn its splits.
+    """
+    equations = _rounded(equations, GRAIN**2)
+    means = equations[0] / equations[0, 0]
+    centred = (equations - np.outer(means, equations[0]))[1:-1]
+    products, gradient = centred[:, 1:-1], centred[:, -1]
+    curvature = products.diagonal() + settings.l2_penalty
+    base_margin, steps, costs = means[-1], [], np.asarray(costs)
+    for _ in range(settings.n_trees):
+        gain = gradient**2 / curvature / costs
+        if gain.max(initial=0) <= settings.min_gain:
+            break
+        best = int(gain.argmax())
+        step = settings.learning_rate * gradient[best] / curvature[best]
+        steps.append((best, float(step)))
+        gradient = gradient - step * products[best]
+        base_margin -= step * means[1 + best]
+    return float(base_margin), steps
+
+
+def boosted_weights(equations: np.ndarray, settings: RuleSettings, costs: Sequence[float] | float = 1) -> np.ndarray:
+    """The result of `boost` as the base margin followed by each rule's total."""
+    weights = np.zeros(len(equations) - 1)
+    weights[0], steps = boost(equations, settings, costs)
+    for rule, step in steps:
+        weights[1 + rule] += step
+    return weights
+
+
+def _equations_of_table(train: FeatureMatrix, rules: Sequence[Rule], weights: np.ndarray) -> np.ndarray:
+    width, n_lines = len(train.features), len(rules) + 2
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((n_lines, n_lines))
+        for batch in batches:
+            total += equations_of_rows(to_columns(batch["values"], width), batch["label"].to_numpy(), rules, weights)
+        if total.any():
+            yield pa.record_batch({"line": np.arange(n_lines), "sums": from_columns(total)})
+
+    shares = train.rows.select("values", "label").mapInArrow(sum_partition, "line bigint, sums array<double>")
+    return to_columns(summed_equations(shares, []).toArrow().sort_by("line")["sums"], n_lines)
+
+
+def _as_tree(rule: Rule, value: float) -> Node:
+    node: Node = Leaf(value)
+    for turn in reversed(rule):
+        left, right = (node, Leaf(0.0)) if turn.is_left else (Leaf(0.0), node)
+        node = Fork(turn.feature, turn.cut, turn.missing_left, left, right)
+    return node
+
+
+def _rounded(numbers: np.ndarray, grain: float) -> np.ndarray:
+    return np.rint(numbers / grain) * grain

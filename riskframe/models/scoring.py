@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.scores import clip_probability, log_odds, rejects
 from riskframe.models.fitted import Model
 from riskframe.operators.matrix import FeatureMatrix, from_columns, to_columns
-from riskframe.operators.ranking import ranking_quality
+from riskframe.operators.ranking import Ranking
 from riskframe.sources.storage import materialize
 
 
@@ -59,7 +59,8 @@ def auc_by_split(matrix: FeatureMatrix, models: Sequence[Model]) -> list[dict[st
     distinct = list(dict.fromkeys(models))
     scores = materialize(scores_by_model(matrix, distinct, ["split_name", "label"]), "model-scores")
     aucs: dict[Model, dict] = {model: {} for model in distinct}
-    for row in ranking_quality(scores, ["model_no", "split_name"]).select("model_no", "split_name", "auc").collect():
+    by = ["model_no", "split_name"]
+    for row in Ranking.of(scores, by).quality().select(*by, "auc").collect():
         aucs[distinct[row.model_no]][row.split_name] = row.auc
     return [aucs[model] for model in models]
 

@@ -1,6 +1,6 @@
 """The table form that models, correlations and explanations work on: one array of numbers per row."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
-from riskframe.functions.columns import each_element, let, named
-from riskframe.functions.numeric import finite_array
+from riskframe.functions.columns import constant, each_element, named, quoted
+from riskframe.functions.numeric import finite
 from riskframe.operators.validation import require_columns, require_features
 from riskframe.session import parallelism
 from riskframe.sources.storage import materialize
@@ -18,8 +18,9 @@ from riskframe.sources.storage import materialize
 
 @dataclass(frozen=True)
 class FeatureMatrix:
-    """Rows identified by `keys`, whose array `values` holds the `features` in order, null where missing.
+    """Rows identified by `keys`, whose array `values` holds the `features` in order.
 
+    Null, NaN and the infinities all stand for a missing value; `cells` and `to_columns` read them so.
     Labelled matrices also have the column `label` (0 good, 1 bad), and divided ones `split_name`.
     Feature names never become column names, so they may hold any character and be any number.
     """
@@ -41,7 +42,8 @@ class FeatureMatrix:
         require_features(rows, features)
         require_columns(rows.columns, [*keys, *keep, *([label] if label else [])], "columns")
         labels = [named(label).cast("int").alias("label")] if label else []
-        gathered = rows.select(*keys, *map(named, keep), *labels, finite_array(features).alias("values"))
+        values = _array_of(f"CAST({quoted(name)} AS DOUBLE)" for name in features)
+        gathered = rows.select(*keys, *map(named, keep), *labels, values.alias("values"))
         return cls(gathered, tuple(features), tuple(keys))
 
     @classmethod
@@ -57,14 +59,17 @@ class FeatureMatrix:
         )
         return cls(train.union(test), tuple(features), tuple(keys))
 
+    def slots_of(self, features: Sequence[str]) -> list[int]:
+        """The positions of these features in the array."""
+        require_columns(self.features, features)
+        slots = {name: slot for slot, name in enumerate(self.features)}
+        return [slots[name] for name in features]
+
     def values_of(self, features: Sequence[str]) -> Column:
         """The array of just these features, in the given order."""
         if tuple(features) == self.features:
             return F.col("values")
-        require_columns(self.features, features)
-        index = {name: position for position, name in enumerate(self.features)}
-        positions = F.lit(np.array([index[name] for name in features], np.int32))
-        return let(F.col("values"), lambda values: F.transform(positions, lambda position: values[position]))
+        return _array_of(f"`values`[{slot}]" for slot in self.slots_of(features))
 
     def select(self, features: Sequence[str]) -> "FeatureMatrix":
         """The same rows with just these features."""
@@ -92,11 +97,12 @@ class FeatureMatrix:
 
     def feature_at(self, slot: Column) -> Column:
         """The name of the feature at a position of the array."""
-        return F.get(F.lit(list(self.features)), slot)
+        return F.get(constant(self.features, "array<string>"), slot)
 
     def cells(self, *keep: str) -> DataFrame:
         """One (slot, value) row per cell, so that one short aggregate serves a matrix of any width."""
-        return self.rows.select(*keep, each_element("values").alias("slot", "value"))
+        cells = self.rows.select(*keep, each_element("values").alias("slot", "value"))
+        return cells.withColumn("value", finite(F.col("value")))
 
     def by_name(self, per_slot: DataFrame) -> DataFrame:
         """A result about `cells`, with the `feature` in place of the slot."""
@@ -107,10 +113,17 @@ def to_columns(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A batch of `values` arrays as a (features, rows) matrix with NaN for missing."""
     if isinstance(arrays, pa.ChunkedArray):
         arrays = arrays.combine_chunks()
-    return np.array(arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), width).T, order="C")
+    columns = np.array(arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), width).T, order="C")
+    columns[np.isinf(columns)] = np.nan
+    return columns
 
 
 def from_columns(columns: np.ndarray) -> pa.Array:
     """The reverse of `to_columns`: one array per row."""
     width, n_rows = columns.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, columns.T.ravel())
+
+
+def _array_of(expressions: Iterable[str]) -> Column:
+    """One call into the JVM for an array of any width."""
+    return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<DOUBLE>)")

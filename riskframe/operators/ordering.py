@@ -12,6 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import constant
 from riskframe.functions.numeric import INFINITY
 from riskframe.operators.relational import join_groups
 from riskframe.session import parallelism
@@ -19,38 +20,40 @@ from riskframe.sources.storage import materialize
 
 SLICE = "_slice"
 SLICES_PER_TASK = 4
+# Looking up a rank shuffles just the slice that holds it, so there it pays to slice more finely.
+SLICES_PER_TASK_FOR_RANKS = 32
+MAX_SLICES = 100_000
 
 
-def sliced_by_quantiles(rows: DataFrame, position: Column) -> DataFrame:
+def sliced_by_quantiles(rows: DataFrame, position: Column, slices_per_task: int = SLICES_PER_TASK) -> DataFrame:
     """Add slices that rise with the finite number `position`, however bunched its values are."""
-    n_slices = SLICES_PER_TASK * parallelism(rows.sparkSession)
+    n_slices = min(slices_per_task * parallelism(rows.sparkSession), MAX_SLICES)
     # Adding zero turns -0.0 into 0.0, which could otherwise land in the neighbouring slice.
     placed = rows.withColumn("_position", position.cast("double") + 0.0)
-    levels = [number / n_slices for number in range(1, n_slices)]
-    cuts = sorted(set(placed.approxQuantile("_position", levels, 0.5 / n_slices))) or [0.0]
-    slicer = Bucketizer(splits=[-INFINITY, *cuts, INFINITY], inputCol="_position", outputCol=SLICE)
+    levels = constant([number / n_slices for number in range(1, n_slices)], "array<double>")
+    cuts = placed.agg(F.percentile_approx("_position", levels, 2 * n_slices)).first()[0] or [0.0]
+    slicer = Bucketizer(splits=[-INFINITY, *sorted(set(cuts)), INFINITY], inputCol="_position", outputCol=SLICE)
     return slicer.transform(placed).withColumn(SLICE, F.col(SLICE).cast("int")).drop("_position")
 
 
-def sliced_by_leading_bits(rows: DataFrame, hashed: Column) -> DataFrame:
-    """Add slices that rise with a 64-bit hash, whose even spread needs no look at the data."""
-    bits = (SLICES_PER_TASK * parallelism(rows.sparkSession)).bit_length()
-    return rows.withColumn(SLICE, F.shiftright(hashed, 64 - bits))
-
-
 def running_totals(sliced: DataFrame, by: Sequence[str], order: str, weights: Mapping[str, Column]) -> DataFrame:
-    """One row per group and distinct `order` value of sliced rows, with three sums of each weight.
+    """One row per group and distinct, non-null `order` value of sliced rows, with three sums of each weight.
 
     `<name>` sums the rows with that value, `<name>_below` those with a smaller value, and
-    `<name>_total` the whole group. Ties collapse before the first shuffle.
+    `<name>_total` the whole group. Ties collapse before the first shuffle. What lies before a slice
+    reaches it as an opening row that sorts first, which saves a join.
     """
     points = sliced.groupBy(*by, SLICE, order).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-    earlier = Window.partitionBy(*by, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    below = {
-        f"{name}_below": F.col(f"{name}_below") + F.sum(name).over(earlier) - F.col(name) for name in weights
-    }
-    offsets = _slice_offsets(points, by, {name: F.col(name) for name in weights}).drop(*weights)
-    return join_groups(points, offsets, [*by, SLICE]).withColumns(below).drop(SLICE)
+    openings = _slice_offsets(points, by, {name: F.col(name) for name in weights}).drop(*weights)
+    so_far = Window.partitionBy(*by, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    below = {f"{name}_below": F.sum(F.coalesce(name, f"{name}_below")).over(so_far) - F.col(name) for name in weights}
+    totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in weights}
+    return (
+        points.unionByName(openings, allowMissingColumns=True)
+        .withColumns(below | totals)
+        .where(F.col(order).isNotNull())
+        .drop(SLICE)
+    )
 
 
 def rows_at_ranks(
@@ -91,7 +94,7 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, levels: Mapp
         return F.array(*(side(position) for position in positions(size) for side in (F.floor, F.ceil)))
 
     found = F.map_from_entries(F.collect_list(F.struct("rank", value))).alias("found")
-    sliced = sliced_by_quantiles(rows.where(F.col(value).isNotNull()), F.col(value))
+    sliced = sliced_by_quantiles(rows.where(F.col(value).isNotNull()), F.col(value), SLICES_PER_TASK_FOR_RANKS)
     groups = rows_at_ranks(sliced, by, [value], neighbours).groupBy(*by, "n_total").agg(found)
 
     def interpolated(position: Column) -> Column:

@@ -5,6 +5,7 @@ columns (models, splits, partners, months) in one plan.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -23,97 +24,116 @@ def labelled_scores(rows: DataFrame, score: str, label: str) -> DataFrame:
     return usable.withColumns({"score": F.col(score), "label": F.col(label).cast("int")})
 
 
-def class_counts() -> list[Column]:
-    """Aggregates `n_good` and `n_bad`."""
-    return [F.count_if(F.col("label") == 0).alias("n_good"), F.count_if(F.col("label") == 1).alias("n_bad")]
-
-
-def score_levels(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group and distinct score: the `good` and `bad` rows at it, below it and in total."""
-    classes = {"good": 1 - F.col("label"), "bad": F.col("label")}
-    return running_totals(sliced_by_quantiles(scores, F.col("score")), by, "score", classes)
-
-
-def roc_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The full ROC curve: per distinct score, the bad (tp) and good (fp) rows that it would reject."""
-    tp, fp = _rejected("bad"), _rejected("good")
-    return score_levels(scores, by).select(
-        *by,
-        F.col("score").alias("threshold"),
-        tp.alias("tp"),
-        fp.alias("fp"),
-        F.try_divide(tp, "bad_total").alias("tpr"),
-        F.try_divide(fp, "good_total").alias("fpr"),
-    )
-
+def counted(scores: DataFrame) -> DataFrame:
+    """Add how many `good` and `bad` borrowers each row stands for, unless the rows already say so.
 
-def ranking_quality(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact n_good, n_bad, auc, gini, ks and ks_score per group; the measures are null with one class."""
-    return quality_of_levels(score_levels(scores, by), by)
+    The levels of a `Ranking` do, so they can take the place of the scores in any operator.
+    """
+    if "label" not in scores.columns:
+        return scores
+    is_good, is_bad = (F.col("label").eqNullSafe(label) for label in (0, 1))
+    return scores.withColumns({"good": is_good.cast("int"), "bad": is_bad.cast("int")})
 
 
-def quality_of_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`ranking_quality` from the rows of `score_levels`. Pairs and gaps are counted in exact integers."""
-    good, bad = F.col("good"), F.col("bad")
-    twice_won = exact_product(bad, 2 * F.col("good_below") + good)
-    gap = F.abs(_share_gap(F.col("bad_below") + bad, F.col("good_below") + good))
-    groups = levels.groupBy(*by).agg(
-        F.max("good_total").alias("n_good"),
-        F.max("bad_total").alias("n_bad"),
-        F.sum(twice_won).alias("twice_won"),
-        F.min(F.struct((-gap).alias("negated_gap"), "score")).alias("widest"),
-    )
-    pairs = exact_product(F.col("n_good"), F.col("n_bad")).cast("double")
-    auc = F.try_divide(F.col("twice_won").cast("double"), 2 * pairs)
-    return groups.select(
-        *by,
-        "n_good",
-        "n_bad",
-        auc.alias("auc"),
-        (2 * auc - 1).alias("gini"),
-        F.try_divide((-F.col("widest.negated_gap")).cast("double"), pairs).alias("ks"),
-        F.when(pairs > 0, F.col("widest.score")).alias("ks_score"),
-    )
+def class_counts() -> list[Column]:
+    """Aggregates `n_good` and `n_bad` of `counted` scores."""
+    return [F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad")]
 
 
-def youden_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group with both classes, the ROC point with the largest tpr - fpr, the highest score on ties.
+@dataclass(frozen=True)
+class Ranking:
+    """Scores in order, from which every measure of ranking quality is one aggregate away.
 
-    Where no score beats rejecting nobody, the threshold is null and both rates are 0.
+    `levels` has one row per group and distinct score: the `good` and `bad` rows at it, below it
+    (good_below, bad_below) and in the whole group (good_total, bad_total).
     """
-    tp, fp = _rejected("bad"), _rejected("good")
-    point = F.struct(
-        _share_gap(tp, fp).alias("lead"),
-        "score",
-        (tp / F.col("bad_total")).alias("tpr"),
-        (fp / F.col("good_total")).alias("fpr"),
-    )
-    two_classes = score_levels(scores, by).where((F.col("bad_total") > 0) & (F.col("good_total") > 0))
-    useful = F.col("best.lead") > 0
-    return (
-        two_classes.groupBy(*by)
-        .agg(F.max(point).alias("best"))
-        .select(
-            *by,
-            F.when(useful, F.col("best.score")).alias("threshold"),
-            F.when(useful, F.col("best.tpr")).otherwise(0.0).alias("tpr"),
-            F.when(useful, F.col("best.fpr")).otherwise(0.0).alias("fpr"),
+
+    levels: DataFrame
+    by: Sequence[str]
+
+    @classmethod
+    def of(cls, scores: DataFrame, by: Sequence[str]) -> "Ranking":
+        """Order the scores of all groups, however large one of them is."""
+        sliced = sliced_by_quantiles(counted(scores), F.col("score"))
+        return cls(running_totals(sliced, by, "score", {"good": F.col("good"), "bad": F.col("bad")}), by)
+
+    def materialized(self) -> "Ranking":
+        """The ranking stored in the shared folder, so that several measures share one sort."""
+        return replace(self, levels=materialize(self.levels, "score-levels"))
+
+    def roc_points(self) -> DataFrame:
+        """The full ROC curve: per distinct score, the bad (tp) and good (fp) rows that it would reject."""
+        tp, fp = _rejected("bad"), _rejected("good")
+        return self.levels.select(
+            *self.by,
+            F.col("score").alias("threshold"),
+            tp.alias("tp"),
+            fp.alias("fp"),
+            F.try_divide(tp, "bad_total").alias("tpr"),
+            F.try_divide(fp, "good_total").alias("fpr"),
         )
-    )
 
+    def quality(self, *also: Column) -> DataFrame:
+        """Per group: n_good, n_bad, auc, gini, ks and ks_score, after any further aggregates of the levels.
+
+        The measures are null with one class. Pairs and gaps are counted in exact integers.
+        """
+        good, bad = F.col("good"), F.col("bad")
+        twice_won = exact_product(bad, 2 * F.col("good_below") + good)
+        gap = F.abs(_share_gap(F.col("bad_below") + bad, F.col("good_below") + good))
+        groups = self.levels.groupBy(*self.by).agg(
+            *also,
+            *class_counts(),
+            F.sum(twice_won).alias("twice_won"),
+            F.min(F.struct((-gap).alias("negated_gap"), "score")).alias("widest"),
+        )
+        pairs = exact_product(F.col("n_good"), F.col("n_bad")).cast("double")
+        auc = F.try_divide(F.col("twice_won").cast("double"), 2 * pairs)
+        measures = {
+            "auc": auc,
+            "gini": 2 * auc - 1,
+            "ks": F.try_divide((-F.col("widest.negated_gap")).cast("double"), pairs),
+            "ks_score": F.when(pairs > 0, F.col("widest.score")),
+        }
+        return groups.withColumns(measures).drop("twice_won", "widest")
+
+    def youden_points(self) -> DataFrame:
+        """Per group with both classes, the ROC point with the largest tpr - fpr, the highest score on ties.
+
+        Where no score beats rejecting nobody, the threshold is null and both rates are 0.
+        """
+        tp, fp = _rejected("bad"), _rejected("good")
+        point = F.struct(
+            _share_gap(tp, fp).alias("lead"),
+            "score",
+            (tp / F.col("bad_total")).alias("tpr"),
+            (fp / F.col("good_total")).alias("fpr"),
+        )
+        useful = F.col("best.lead") > 0
+        return (
+            self.levels.where((F.col("bad_total") > 0) & (F.col("good_total") > 0))
+            .groupBy(*self.by)
+            .agg(F.max(point).alias("best"))
+            .select(
+                *self.by,
+                F.when(useful, F.col("best.score")).alias("threshold"),
+                F.when(useful, F.col("best.tpr")).otherwise(0.0).alias("tpr"),
+                F.when(useful, F.col("best.fpr")).otherwise(0.0).alias("fpr"),
+            )
+        )
 
-def recall_points(scores: DataFrame, by: Sequence[str], target_recall: float = 0.8) -> DataFrame:
-    """Per group with bad rows, the highest score that still rejects the target share of them."""
-    target = Fraction(target_recall).limit_denominator(1_000_000)
-    tp, bad_total = _rejected("bad"), F.col("bad_total")
-    reached = exact_product(tp, F.lit(target.denominator)) >= exact_product(bad_total, F.lit(target.numerator))
-    point = F.struct(
-        F.col("score").alias("threshold"),
-        (tp / bad_total).alias("recall"),
-        ((F.col("good_below") + F.col("bad_below")) / (F.col("good_total") + bad_total)).alias("approval_rate"),
-    )
-    candidates = score_levels(scores, by).where((bad_total > 0) & reached)
-    return candidates.groupBy(*by).agg(F.max(point).alias("best")).select(*by, "best.*")
+    def recall_points(self, target_recall: float = 0.8) -> DataFrame:
+        """Per group with bad rows, the highest score that still rejects the target share of them."""
+        target = Fraction(target_recall).limit_denominator(1_000_000)
+        tp, bad_total = _rejected("bad"), F.col("bad_total")
+        reached = exact_product(tp, F.lit(target.denominator)) >= exact_product(bad_total, F.lit(target.numerator))
+        point = F.struct(
+            F.col("score").alias("threshold"),
+            (tp / bad_total).alias("recall"),
+            ((F.col("good_below") + F.col("bad_below")) / (F.col("good_total") + bad_total)).alias("approval_rate"),
+        )
+        candidates = self.levels.where((bad_total > 0) & reached)
+        return candidates.groupBy(*self.by).agg(F.max(point).alias("best")).select(*self.by, "best.*")
 
 
 def score_histogram(scores: DataFrame, by: Sequence[str], n_bins: int = 50) -> DataFrame:
@@ -123,7 +143,7 @@ def score_histogram(scores: DataFrame, by: Sequence[str], n_bins: int = 50) -> D
     position = F.floor(F.try_divide((F.col("score") - low) * n_bins, span))
     bin_no = F.least(F.coalesce(position, F.lit(0)), F.lit(n_bins - 1)).cast("int")
     return (
-        join_groups(scores, materialize(ranges, "score-ranges"), by)
+        join_groups(counted(scores), materialize(ranges, "score-ranges"), by)
         .groupBy(*by, "low", "high", bin_no.alias("bin_no"))
         .agg(*class_counts())
         .select(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.ranking import quality_of_levels
+from riskframe.operators.ranking import Ranking
 from riskframe.operators.relational import join_groups
 from riskframe.sources.storage import materialize
 
@@ -25,7 +25,7 @@ def approximate_quality(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sum(F.col("n_rows") * (1 - F.col("label"))).alias("n_good"),
         F.sum(F.col("n_rows") * F.col("label")).alias("n_bad"),
     )
-    return join_groups(counts, quality_of_levels(_levels(sketches, by), by).select(*by, "auc", "ks"), by)
+    return join_groups(counts, Ranking(_levels(sketches, by), by).quality().select(*by, "auc", "ks"), by)
 
 
 def thinned_roc(scores: DataFrame, by: Sequence[str]) -> DataFrame:

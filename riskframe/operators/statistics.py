@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import named
-from riskframe.functions.numeric import canonical, is_number, parse_number
+from riskframe.functions.numeric import canonical, finite, is_number
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.ordering import exact_quantiles
-from riskframe.session import local_table
+from riskframe.session import collected, local_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 DESCRIPTION = ("n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
-EXACT_DISTINCT_UP_TO = 1000
 
 
 def describe(matrix: FeatureMatrix) -> DataFrame:
@@ -44,25 +43,25 @@ def number_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return matrix.by_name(matrix.cells().groupBy("slot").agg(*_counts(), *_extremes(F.col("value"))))
 
 
-def string_profile(rows: DataFrame, features: Sequence[str], exact_up_to: int = EXACT_DISTINCT_UP_TO) -> DataFrame:
+def string_profile(rows: DataFrame, features: Sequence[str], distinct_limit: int) -> DataFrame:
     """Per string feature: the columns of `number_profile`, all_numeric, mean_length and n_distinct.
 
-    The extremes are those of the texts that are numbers. n_distinct is exact up to `exact_up_to` and
-    an estimate far above it: a sketch finds the features with few values, and only those are counted
-    again, so free text is never shuffled.
+    The extremes are those of the texts that are numbers. n_distinct comes from a sketch, so free text is
+    never shuffled. Features near `distinct_limit` are counted again, so comparing with it is exact.
     """
     text = F.col("value")
     sketch = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_BITS)
-    profile = _strings_by_feature(rows, features).groupBy("feature").agg(
+    texts = _strings_by_feature(rows, features).withColumn("number", F.when(is_number(text), text.try_cast("double")))
+    profile = texts.groupBy("feature").agg(
         *_counts(),
-        *_extremes(parse_number(text)),
-        F.coalesce(F.every(is_number(text)), F.lit(False)).alias("all_numeric"),
+        *_extremes(finite(F.col("number"))),
+        ((F.count("number") == F.count(text)) & (F.count(text) > 0)).alias("all_numeric"),
         F.avg(F.length(text)).alias("mean_length"),
         F.hll_sketch_estimate(sketch).alias("n_distinct"),
     )
     estimates = profile.collect()
-    few_valued = [row.feature for row in estimates if row.n_distinct <= 2 * exact_up_to]
-    exact = _distinct_counts(rows, few_valued) if few_valued else {}
+    close = [row.feature for row in estimates if abs(row.n_distinct - distinct_limit) <= 2 + distinct_limit / 10]
+    exact = _distinct_counts(rows, close) if close else {}
     corrected = [(*row[:-1], exact.get(row.feature, row.n_distinct)) for row in estimates]
     return local_table(rows.sparkSession, corrected, profile.schema.toDDL())
 
@@ -90,7 +89,7 @@ def moments(deviation: Callable[[Column], Column] = F.stddev_samp) -> list[Colum
 
 def per_feature(facts: DataFrame) -> DataFrame:
     """Compute a table of one row per feature once. It is as long as the schema, and so safe to broadcast."""
-    return F.broadcast(local_table(facts.sparkSession, facts.collect(), facts.schema.toDDL()))
+    return F.broadcast(collected(facts))
 
 
 def bounded_mean(number: Column) -> Column:

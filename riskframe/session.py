@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -43,6 +43,16 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def collected(facts: DataFrame) -> DataFrame:
+    """Compute a table whose length is bounded by the number of features or models, and keep it at hand."""
+    return local_table(facts.sparkSession, facts.collect(), facts.schema.toDDL())
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run a few different Spark actions at the same time and return their results in order."""
+    return run_concurrently(spark, lambda action: action(), actions, len(actions))
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:

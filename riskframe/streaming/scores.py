@@ -10,7 +10,7 @@ from riskframe.config import ThresholdSettings
 from riskframe.functions.columns import named
 from riskframe.functions.scores import is_probability, rejects
 from riskframe.operators.decisions import OUTCOME_NAMES, confusion_counts
-from riskframe.operators.ranking import labelled_scores
+from riskframe.operators.ranking import counted, labelled_scores
 from riskframe.operators.thresholds import best_on_grid, grid_histogram, grid_outcomes
 from riskframe.streaming.sinks import BatchTable, start
 
@@ -33,6 +33,7 @@ class DailyImpact:
         days = (
             log.where(F.col("scored_at").isNotNull() & is_probability(F.col("score")))
             .withColumn("label", named(label))
+            .transform(counted)
             .groupBy("model_name", F.col("scored_at").cast("date").alias("score_day"))
             .agg(
                 F.count_if(~rejected).alias("n_approved"),

@@ -41,8 +41,7 @@ def test_contributions_of_every_family_add_up_from_the_mean_training_margin(spar
     random = np.random.default_rng(10)
     values = np.where(random.random((500, 3)) < 0.2, np.nan, random.random((500, 3)))
     matrix = make_matrix(spark, values, random.random(500) < values[:, 0]).split("train")
-    with training_set(matrix) as training:
-        model = shap.with_covers(FAMILIES[family](training), matrix)
+    model = shap.with_covers(FAMILIES[family](training_set(matrix)), matrix)
     explained = to_pandas(shap.with_contributions(matrix, model).rows)
     np.testing.assert_allclose(shap.base_value(model) + explained.contributions.map(sum), explained.margin, atol=1e-12)
     assert shap.base_value(model) == pytest.approx(explained.margin.mean())
