@@ -1,7 +1,7 @@
 """Settings of the model-building stages, with their defaults."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields, is_dataclass, replace
 
 from riskframe.errors import InputError
 
@@ -81,6 +81,8 @@ class SearchSettings:
     n_trials: int = 20
     # Trials that differ only in their number of trees share one fit; 1 makes all trials independent.
     sizes_per_fit: int = 4
+    # Boosted trees grown in the same passes over the rows; 1 grows them one by one, in far more passes.
+    trees_per_step: int = 25
     concurrent_fits: int = 8
     seed: int = SEED
 
@@ -109,6 +111,8 @@ class ExplainSettings:
     n_local_features: int = 10
     n_neighbours: int = 500
     kernel_width: float = 3.0
+    # Also write the report's tables as CSV, for spreadsheets.
+    csv_copy: bool = False
     seed: int = SEED
 
 
@@ -122,3 +126,30 @@ class BuildSettings:
     threshold: ThresholdSettings = ThresholdSettings()
     explain: ExplainSettings = ExplainSettings()
     split_seed: int = SEED
+
+    @classmethod
+    def from_tables(cls, tables: Mapping) -> "BuildSettings":
+        """The defaults changed by nested tables, as a TOML or JSON file holds them.
+
+        Such files have no tuples, so a range of a search space is written as a table of `low` and `high`.
+        """
+        return _changed(cls(), tables)
+
+
+def _changed[Settings](defaults: Settings, changes: Mapping) -> Settings:
+    if unknown := changes.keys() - {setting.name for setting in fields(defaults)}:
+        raise InputError(f"unknown settings: {', '.join(sorted(unknown))}")
+    values = {
+        name: _changed(nested, value) if is_dataclass(nested := getattr(defaults, name)) else _with_ranges(value)
+        for name, value in changes.items()
+    }
+    return replace(defaults, **values)
+
+
+def _with_ranges(value: object) -> object:
+    match value:
+        case {"low": low, "high": high}:
+            return low, high
+        case dict():
+            return {name: _with_ranges(inner) for name, inner in value.items()}
+    return value
