@@ -20,6 +20,11 @@ from riskframe.sources.tables import (
 _KEY = ["application_id"]
 
 
+def table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each condition that past applications must meet before a model is built on them, and whether they do."""
+    return validation.table_checks(read_table(spark, data_dir, "applications"), _KEY, APPLICATION_FEATURES, LABEL)
+
+
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many good and bad borrowers there are, once label and features are known to be usable."""
     applications = read_table(spark, data_dir, "applications")
@@ -58,6 +63,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.stratified_split(applications, _KEY, APPLICATION_FEATURES, LABEL).assignments
 
 
+def split_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and bad rate of the train, test and duplicate rows, to see that the split is fair."""
+    applications = read_table(spark, data_dir, "applications")
+    return splitting.stratified_split(applications, _KEY, APPLICATION_FEATURES, LABEL).distribution()
+
+
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application split and encoded, with an encoder that has seen only the train rows.
 

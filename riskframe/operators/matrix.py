@@ -104,6 +104,12 @@ class FeatureMatrix:
         cells = self.rows.select(*keep, each_element("values").alias("slot", "value"))
         return cells.withColumn("value", finite(F.col("value")))
 
+    def wide(self) -> DataFrame:
+        """The rows with one column per feature in place of `values`, for tools that want a plain table."""
+        others = (quoted(name) for name in self.rows.columns if name != "values")
+        spread_out = (f"`values`[{slot}] AS {quoted(name)}" for slot, name in enumerate(self.features))
+        return self.rows.selectExpr(*others, *spread_out)
+
     def by_name(self, per_slot: DataFrame) -> DataFrame:
         """A result about `cells`, with the `feature` in place of the slot."""
         return per_slot.withColumn("slot", self.feature_at(F.col("slot"))).withColumnRenamed("slot", "feature")

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
@@ -14,6 +14,7 @@ from riskframe.session import local_table
 log = logging.getLogger(__name__)
 
 CLASS_NAMES = {0: "good", 1: "bad"}
+FEATURE_TYPES = NumericType | BooleanType | StringType
 
 
 def require_columns(available: Sequence[str], required: Sequence[str], role: str = "features") -> None:
@@ -31,7 +32,7 @@ def require_features(rows: DataFrame, features: Sequence[str]) -> None:
     require_columns(rows.columns, features)
     for name in features:
         data_type = rows.schema[name].dataType
-        if not isinstance(data_type, NumericType | BooleanType | StringType):
+        if not isinstance(data_type, FEATURE_TYPES):
             raise InputError(f"feature {name} is of type {data_type.simpleString()}; cast it to a number or string")
 
 
@@ -56,22 +57,50 @@ def resolve_features(
 def class_distribution(rows: DataFrame, label: str) -> DataFrame:
     """Rows and share per class, after checking that the label is never null and holds both 0 and 1."""
     require_columns(rows.columns, [label], "label column")
-    value = named(label).try_cast("double")
-    counts = rows.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(named(label).isNull()).alias("n_null"),
-        *(F.count_if(value == number).alias(name) for number, name in CLASS_NAMES.items()),
-    ).first()
+    counts = rows.agg(*_label_counts(named(label))).first()
     if counts.n_null:
         raise InputError(f"the label {label} is null in {counts.n_null} rows")
-    n_other = counts.n_rows - counts.good - counts.bad
-    if n_other or not (counts.good and counts.bad):
-        raise InputError(
-            f"the label {label} must have exactly the two values 0 and 1, but {counts.good} rows are 0, "
-            f"{counts.bad} are 1 and {n_other} are something else"
-        )
-    log.info("%d rows, of which %.2f%% are bad and %.2f%% good",
-             counts.n_rows, 100 * counts.bad / counts.n_rows, 100 * counts.good / counts.n_rows)
-    classes = [(number, name, counts[name], counts[name] / counts.n_rows) for number, name in CLASS_NAMES.items()]
+    if counts.n_other or not (counts.good and counts.bad):
+        raise InputError(f"the label {label} must have exactly the two values 0 and 1, but {_label_summary(counts)}")
+    shares = {name: counts[name] / counts.n_rows for name in CLASS_NAMES.values()}
+    log.info("%d rows: %s", counts.n_rows, ", ".join(f"{share:.2%} {name}" for name, share in shares.items()))
+    classes = [(number, name, counts[name], shares[name]) for number, name in CLASS_NAMES.items()]
     schema = f"{quoted(label)} int, class_name string, n_rows bigint, share double"
     return local_table(rows.sparkSession, classes, schema)
+
+
+def table_checks(rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
+    """Everything that a model build demands of its input, as rows of check_name, passed and detail.
+
+    The stages stop at the first fault; this finds all of them in one scan, and raises nothing.
+    """
+    types = {field.name: field.dataType for field in rows.schema}
+    absent = [name for name in dict.fromkeys([*keys, *features, label]) if name not in types]
+    unusable = [name for name in features if name in types and not isinstance(types[name], FEATURE_TYPES)]
+    *key_parts, target = (named(name) if name in types else F.lit(None) for name in [*keys, label])
+    counts = rows.agg(*_label_counts(target), F.count_distinct(F.struct(*key_parts)).alias("n_keys")).first()
+    checks = [
+        ("has_rows", counts.n_rows > 0, f"{counts.n_rows} rows"),
+        ("has_features", len(features) > 0, f"{len(features)} features"),
+        ("columns_present", not absent, ", ".join(absent)),
+        ("feature_types_usable", not unusable, ", ".join(unusable)),
+        ("keys_unique", counts.n_keys == counts.n_rows, f"{counts.n_rows - counts.n_keys} rows repeat a key"),
+        ("label_filled", counts.n_null == 0, f"{counts.n_null} rows are null"),
+        ("label_binary", counts.n_other == 0 and min(counts.good, counts.bad) > 0, _label_summary(counts)),
+    ]
+    return local_table(rows.sparkSession, checks, "check_name string, passed boolean, detail string")
+
+
+def _label_counts(label: Column) -> list[Column]:
+    classes = {name: F.count_if(label.try_cast("double") == number) for number, name in CLASS_NAMES.items()}
+    counts = {
+        "n_rows": F.count("*"),
+        "n_null": F.count_if(label.isNull()),
+        "n_other": F.count(label) - sum(classes.values()),
+        **classes,
+    }
+    return [count.alias(name) for name, count in counts.items()]
+
+
+def _label_summary(counts: Row) -> str:
+    return f"{counts.good} rows are 0, {counts.bad} are 1 and {counts.n_other} are something else"

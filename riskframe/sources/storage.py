@@ -5,10 +5,11 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import InputError
@@ -75,6 +76,23 @@ def temporary_tables() -> Iterator[None]:
             file_system.delete(location, True)
 
 
+@contextmanager
+def naming_missing_paths() -> Iterator[None]:
+    """Turn Spark's complaint about a path that is not there into an `InputError`."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise InputError(f"the input path does not exist: {error.getMessageParameters()['path']}") from None
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Scan one Parquet file or a folder of them."""
+    with naming_missing_paths():
+        return spark.read.parquet(path)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame as Parquet to a path that must be new, and return a scan of it."""
     frame.write.parquet(path)
@@ -107,6 +125,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def move_into(spark: SparkSession, paths: Iterable[str], folder: str) -> None:
+    """Move files or folders into a folder of the same file system, where each then appears at once."""
+    file_system, target = _locate(spark, folder)
+    file_system.mkdirs(target)
+    for path in paths:
+        source = _locate(spark, path)[1]
+        if not file_system.rename(source, target.suffix(f"/{source.getName()}")):
+            raise OSError(f"cannot move {path} into {folder}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace one small file in a single step, so readers never see half of it."""
     file_system, location = _locate(spark, path)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.sources.storage import escape_pattern
+from riskframe.sources.storage import escape_pattern, read_parquet
 
 LABEL = "default_12m"
 # By default a file stream skips files that are a week older than the newest one.
@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     Ask for `spread` before heavy per-row work: a table too small to give every core a file split is
     then dealt out to all cores. Large tables are never shuffled for it.
     """
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = read_parquet(spark, f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     return table.repartition(cores) if spread and table.rdd.getNumPartitions() < cores else table
 

@@ -1,5 +1,6 @@
 """Validating CSV deliveries as they land, and appending the accepted ones to the training table."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -10,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from riskframe.functions.columns import named, quoted
 from riskframe.session import local_table
 from riskframe.sources.csv_records import Deliveries
-from riskframe.sources.deliveries import delivery_ids, read_lines, restore_files
-from riskframe.sources.storage import escape_pattern, temporary_tables
+from riskframe.sources.deliveries import deliveries_begun_by, delivery_ids, read_lines, restore_files
+from riskframe.sources.storage import escape_pattern, move_into, temporary_tables
 from riskframe.sources.tables import ANY_FILE_AGE
 from riskframe.streaming.sinks import BatchTable, start
 
@@ -29,7 +30,7 @@ class CsvIntake:
 
     @property
     def landing_dir(self) -> str:
-        """The folder into which whole files are moved."""
+        """The folder into which deliveries are moved once they are whole."""
         return f"{self.folder}/landing"
 
     @property
@@ -50,8 +51,11 @@ class CsvIntake:
         landed = delivery_ids(spark, self.landing_dir)
         known = local_table(spark, [(file_id,) for file_id in landed], "landed_id string")
         fresh = archive.join(known, F.col("file_id").cast("string") == F.col("landed_id"), "left_anti")
-        restore_files(fresh, self.landing_dir, lines_per_file=None)
-        return len(delivery_ids(spark, self.landing_dir)) - len(landed)
+        staging_dir = f"{self.folder}/staging/{uuid.uuid4().hex}"
+        restore_files(fresh, staging_dir)
+        staged = [f"{staging_dir}/file_id={file_id}" for file_id in delivery_ids(spark, staging_dir)]
+        move_into(spark, staged, self.landing_dir)
+        return len(staged)
 
     def follow(self, spark: SparkSession, max_files_per_batch: int = 1000, every: str | None = None) -> StreamingQuery:
         """Start or resume the flow over the landing folder.
@@ -76,7 +80,8 @@ class CsvIntake:
         return files.join(loaded, "file_id", "left").fillna({"n_loaded": 0, "n_bad": 0})
 
     def _take_in(self, arrivals: DataFrame, batch_id: int) -> None:
-        paths = [escape_pattern(row.path) for row in arrivals.collect()]
+        announced = (row.path for row in arrivals.collect())
+        paths = [escape_pattern(path) for path in deliveries_begun_by(arrivals.sparkSession, announced)]
         if not paths:
             return
         with temporary_tables():
