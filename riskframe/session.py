@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,14 +27,25 @@ SESSION_DEFAULTS = {
 
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; leave `master` out under spark-submit."""
+    """Start a session with the recommended settings; leave `master` out under spark-submit.
+
+    On a single machine shuffles get one partition per core, unless a number is set.
+    """
     builder = SparkSession.builder.appName("riskframe").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_machine(spark) and not spark.conf.get(PARTITIONS_SETTING, None):
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process's JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a wide stage is expected to have on this cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

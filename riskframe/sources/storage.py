@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import InputError
-from riskframe.session import run_concurrently
+from riskframe.session import is_single_machine, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setting_up:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not is_single_machine(spark):
                 raise InputError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="riskframe-")
             spark.conf.set(SHARED_FOLDER_SETTING, folder)
