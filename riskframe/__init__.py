@@ -6,6 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few NumPy helpers that run inside tasks travel with the task, so executors
-# need no installed copy of this package.
+# The few NumPy helpers that run inside tasks travel with the task, so executors need no installed copy
+# of this package. Such code must import the functions it calls by name: a module would travel whole.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -67,7 +67,8 @@ class SelectionSettings:
     permutation_floor: int = 20
     n_shuffles: int = 10
     twin_correlation: float = 0.995
-    rules: RuleSettings = RuleSettings()
+    # A low bar for gains gives weak features a few trees too, so that they can be ranked.
+    rules: RuleSettings = RuleSettings(min_gain=2.0)
     # With parameters of `fit_boosted_trees` here, MLlib refits every subset, at one pass per tree level.
     booster: Mapping[str, float] | None = None
     seed: int = SEED

@@ -63,7 +63,8 @@ FROM named WHERE file_id IN (SELECT file_id FROM ({CSV_FILE_VALIDATION}) WHERE s
 CSV_SCHEMA_INFERENCE = f"""
 WITH {_LINES},
 cells AS (
-    SELECT file_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name, unnest(texts) AS cell
+    SELECT file_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name,
+           unnest(texts) AS cell
     FROM parsed WHERE record_no > 0 AND file_id NOT IN (SELECT file_id FROM parsed WHERE malformed))
 SELECT file_id, column_no, column_name,
        CASE count(*)

@@ -113,7 +113,8 @@ def encoded_values(cells: str) -> str:
     categorical, text = (f"(SELECT feature FROM kinds WHERE kind = '{kind}')" for kind in ("categorical", "text"))
     return f"""
         WITH kinds AS (
-            SELECT feature, kind FROM ({FEATURE_TYPE_INFERENCE}) JOIN ({MISSING_RATIO_FILTER}) USING (feature) WHERE kept),
+            SELECT feature, kind
+            FROM ({FEATURE_TYPE_INFERENCE}) JOIN ({MISSING_RATIO_FILTER}) USING (feature) WHERE kept),
         slots AS (
             SELECT *, (row_number() OVER (ORDER BY feature[9:]::INT, source_text) - 1)::INT AS slot
             FROM (SELECT feature, '' AS source_text FROM kinds WHERE kind = 'numerical'

@@ -31,7 +31,8 @@ def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = shap.with_covers(fit_boosted_trees(training_set(matrix)), matrix.split("train"))
     explained = shap.with_contributions(matrix.split("test"), model)
     base_value = F.lit(shap.base_value(model)).alias("base_value")
-    return shap.attribution_rows(explained).select("loan_id", *_ATTRIBUTION, base_value, F.col("margin").alias("log_odds"))
+    log_odds = F.col("margin").alias("log_odds")
+    return shap.attribution_rows(explained).select("loan_id", *_ATTRIBUTION, base_value, log_odds)
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,11 @@ FROM (SELECT * REPLACE (least(greatest(pd, 1e-15), 1 - 1e-15) AS pd) FROM {CHAMP
 SAVED_MODEL_COMPARISON = f"""
 WITH scored AS (
     SELECT model_name, threshold, pd AS score, default_12m
-    FROM {saved_model_scores("applications", "application_id", NUMERIC_FEATURES)} JOIN applications USING (application_id)),
+    FROM {saved_model_scores("applications", "application_id", NUMERIC_FEATURES)}
+         JOIN applications USING (application_id)),
 totals AS (
-    SELECT model_name, avg(score) AS mean_pd, count(*) FILTER (score >= threshold) AS n_rejected FROM scored GROUP BY ALL)
+    SELECT model_name, avg(score) AS mean_pd, count(*) FILTER (score >= threshold) AS n_rejected
+    FROM scored GROUP BY ALL)
 SELECT model_name, mean_pd, auc, 2 * auc - 1 AS gini, n_rejected,
        row_number() OVER (ORDER BY auc DESC NULLS LAST, model_name) = 1 AS is_best
 FROM totals JOIN {ranking_quality("scored", "model_name")} USING (model_name)"""

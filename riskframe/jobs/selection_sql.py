@@ -24,7 +24,8 @@ SPLIT_COUNT_IMPORTANCE = """
 WITH counted AS (
     SELECT *, (SELECT count(*) FROM tree_nodes n
                WHERE n.model_name = m.model_name AND n.feature = m.feature AND NOT is_leaf) AS split_count
-    FROM (SELECT model_name, unnest(features) AS feature, generate_subscripts(features, 1) AS listed FROM saved_models) m)
+    FROM (SELECT model_name, unnest(features) AS feature, generate_subscripts(features, 1) AS listed
+          FROM saved_models) m)
 SELECT model_name, feature, split_count,
        row_number() OVER (PARTITION BY model_name ORDER BY split_count DESC, listed)::INT AS place
 FROM counted"""
@@ -37,7 +38,8 @@ WITH points AS (
 turns AS (
     SELECT run_id, first(step ORDER BY test_gini - previous DESC, step) AS gain,
            first(step ORDER BY test_gini - previous, step) AS loss,
-           min(step) FILTER (CASE WHEN previous = 0 THEN test_gini > 0 ELSE test_gini / previous - 1 > 5e-2 END) AS rise,
+           min(step) FILTER (
+               CASE WHEN previous = 0 THEN test_gini > 0 ELSE test_gini / previous - 1 > 5e-2 END) AS rise,
            CASE WHEN rise > gain THEN rise ELSE gain END AS candidate
     FROM points WHERE step > 1 GROUP BY run_id)
 SELECT run_id, n_features, test_gini,

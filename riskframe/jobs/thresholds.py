@@ -63,7 +63,8 @@ def partner_cost_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     by = [*MODEL, "partner_id"]
     partners = read_table(spark, data_dir, "partners")
     best = thresholds.thresholds_at_own_costs(score_log(spark, data_dir), by, partners, on="partner_id")
-    return best.select(*by, "n_rows", "cost_fp", "cost_fn", F.col("business_threshold").alias("threshold"), "total_cost")
+    threshold = F.col("business_threshold").alias("threshold")
+    return best.select(*by, "n_rows", "cost_fp", "cost_fn", threshold, "total_cost")
 
 
 def optimize_thresholds(

@@ -5,8 +5,10 @@ from riskframe.jobs.inputs_sql import SPLIT_SCORES, TEST_SCORES, USABLE_SCORES,
 _GRID = "(SELECT range::INT AS grid_no, (range + 10) / 100 AS threshold FROM range(90))"
 _REJECTED = "coalesce(score >= threshold, false)"
 _COUNTS = f"""
-    count(*) FILTER (NOT {_REJECTED} AND default_12m = 0) AS tn, count(*) FILTER ({_REJECTED} AND default_12m = 0) AS fp,
-    count(*) FILTER (NOT {_REJECTED} AND default_12m = 1) AS fn, count(*) FILTER ({_REJECTED} AND default_12m = 1) AS tp"""
+    count(*) FILTER (NOT {_REJECTED} AND default_12m = 0) AS tn,
+    count(*) FILTER ({_REJECTED} AND default_12m = 0) AS fp,
+    count(*) FILTER (NOT {_REJECTED} AND default_12m = 1) AS fn,
+    count(*) FILTER ({_REJECTED} AND default_12m = 1) AS tp"""
 
 
 def grid_outcomes(scores: str, by: str) -> str:
@@ -75,7 +77,8 @@ WITH priced AS (
            coalesce(p.cost_fp, 1) AS cost_fp, coalesce(p.cost_fn, 5) AS cost_fn, threshold,
            coalesce(p.cost_fp, 1) * fp + coalesce(p.cost_fn, 5) * fn AS total_cost
     FROM ({grid_outcomes(USABLE_SCORES, "model_name, partner_id")}) LEFT JOIN partners p USING (partner_id))
-SELECT * FROM priced QUALIFY row_number() OVER (PARTITION BY model_name, partner_id ORDER BY total_cost, threshold) = 1"""
+SELECT * FROM priced
+QUALIFY row_number() OVER (PARTITION BY model_name, partner_id ORDER BY total_cost, threshold) = 1"""
 
 OPTIMIZED_THRESHOLDS = f"""
 WITH chosen AS (SELECT model_name, threshold FROM ({HYBRID_THRESHOLD}) WHERE split_name = 'test'),

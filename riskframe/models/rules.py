@@ -25,6 +25,7 @@ from riskframe.operators.matrix import FeatureMatrix, from_columns, to_columns
 # The equations are a square of this width in every task: 128 MB.
 MAX_RULES = 4000
 ROWS_PER_PRODUCT = 2000
+N_ORDER_STATISTICS = 100
 # Factors are multiples of this, so their sums are exact, and the same in any order of rows or tasks.
 GRAIN = 2.0**-8
 
@@ -68,6 +69,24 @@ def summarise(train: FeatureMatrix, rules: Sequence[Rule], settings: RuleSetting
     return RuleSummary(train.features, rules, equations, settings)
 
 
+def condensed(matrix: FeatureMatrix) -> FeatureMatrix:
+    """A far shorter matrix with about the same quantiles: every batch of rows becomes its `order_statistics`."""
+    width = len(matrix.features)
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"values": from_columns(order_statistics(to_columns(batch["values"], width)))})
+
+    return matrix.with_rows(matrix.rows.select("values").mapInArrow(condense, "values array<double>"))
+
+
+def order_statistics(columns: np.ndarray) -> np.ndarray:
+    """Each feature's values at evenly spaced ranks from the least to the greatest, and a gap if it has any."""
+    in_order, n_values = np.sort(columns, axis=1), np.count_nonzero(~np.isnan(columns), axis=1)
+    ranks = np.linspace(0, np.maximum(n_values - 1, 0), N_ORDER_STATISTICS, axis=1).round().astype(int)
+    return np.hstack([np.take_along_axis(in_order, ranks, axis=1), in_order[:, -1:]])
+
+
 def quantile_splits(matrix: FeatureMatrix, by: Sequence[str], n_bins: int) -> DataFrame:
     """Per group, the sorted array `splits` of feature, cut and missing_left.
 

@@ -1,18 +1,19 @@
 """Exact running totals and order statistics that never sort a whole group in one task.
 
 A plain window sends each group to a single task. Here the ordering column is first cut into slices
-holding about equally many rows, at approximate quantiles of all groups together. Windows run inside
+holding about equally many rows, at estimated quantiles of all groups together. Windows run inside
 one slice of one group, and a small table of slice totals tells each slice what lies before it. The cut
 points only balance the work; they have no influence on the result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import constant
+from riskframe.config import SEED
 from riskframe.functions.numeric import INFINITY
 from riskframe.operators.relational import join_groups
 from riskframe.session import parallelism
@@ -23,6 +24,7 @@ SLICES_PER_TASK = 4
 # Looking up a rank shuffles just the slice that holds it, so there it pays to slice more finely.
 SLICES_PER_TASK_FOR_RANKS = 32
 MAX_SLICES = 100_000
+LOTS_PER_SLICE = 20
 
 
 def sliced_by_quantiles(rows: DataFrame, position: Column, slices_per_task: int = SLICES_PER_TASK) -> DataFrame:
@@ -30,9 +32,8 @@ def sliced_by_quantiles(rows: DataFrame, position: Column, slices_per_task: int
     n_slices = min(slices_per_task * parallelism(rows.sparkSession), MAX_SLICES)
     # Adding zero turns -0.0 into 0.0, which could otherwise land in the neighbouring slice.
     placed = rows.withColumn("_position", position.cast("double") + 0.0)
-    levels = constant([number / n_slices for number in range(1, n_slices)], "array<double>")
-    cuts = placed.agg(F.percentile_approx("_position", levels, 2 * n_slices)).first()[0] or [0.0]
-    slicer = Bucketizer(splits=[-INFINITY, *sorted(set(cuts)), INFINITY], inputCol="_position", outputCol=SLICE)
+    cuts = _cut_points(placed, "_position", n_slices) or [0.0]
+    slicer = Bucketizer(splits=[-INFINITY, *cuts, INFINITY], inputCol="_position", outputCol=SLICE)
     return slicer.transform(placed).withColumn(SLICE, F.col(SLICE).cast("int")).drop("_position")
 
 
@@ -106,6 +107,17 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, levels: Mapp
     return groups.select(*by, *columns)
 
 
+def _cut_points(rows: DataFrame, column: str, n_slices: int) -> list[float]:
+    """Estimated quantiles: all rows are dealt into lots at random, and each lot names one of its values.
+
+    A quantile sketch of this resolution would be large on a large cluster, and be merged by a single task.
+    """
+    dealt = rows.select(column, (F.rand(SEED) * (LOTS_PER_SLICE * n_slices)).alias("ticket"))
+    named_values = dealt.groupBy(F.floor("ticket")).agg(F.min_by(column, "ticket").alias(column)).select(column)
+    in_order = np.sort(named_values.toArrow()[column].to_numpy())
+    return np.unique(in_order[LOTS_PER_SLICE::LOTS_PER_SLICE]).tolist()
+
+
 def _slice_offsets(sliced: DataFrame, by: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
     """Each weight's sum inside a slice, over the slices before it and over the whole group."""
     sums = sliced.groupBy(*by, SLICE).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))

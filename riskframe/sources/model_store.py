@@ -45,7 +45,8 @@ def read_saved_models(spark: SparkSession, data_dir: str, name: str | None = Non
         if node["is_leaf"]:
             return Leaf(node["leaf_value"], node["cover"])
         left, right = (subtree(model_name, tree_no, node[child]) for child in ("left_no", "right_no"))
-        return Fork(features[model_name].index(node["feature"]), node["cut"], node["missing_left"], left, right, node["cover"])
+        feature = features[model_name].index(node["feature"])
+        return Fork(feature, node["cut"], node["missing_left"], left, right, node["cover"])
 
     features = {header.model_name: tuple(header.features) for header in headers}
     roots = sorted(key for key in nodes if key[2] == 0)

@@ -58,7 +58,8 @@ class CurrentDecisions:
     def follow(self, messages: DataFrame, saved: SavedModel, every: str | None = None) -> StreamingQuery:
         """Start or resume the flow. Messages are scored first, so that state holds no features."""
         keep = ["application_id", "partner_id", "sent_at"]
-        scored = with_pd(FeatureMatrix.from_columns(messages, MESSAGE_KEY, saved.model.features, keep=keep), saved.model)
+        matrix = FeatureMatrix.from_columns(messages, MESSAGE_KEY, saved.model.features, keep=keep)
+        scored = with_pd(matrix, saved.model)
         latest = latest_per_key(scored.drop("values"), ["application_id"], ["sent_at", "message_id"])
         changes = latest.withColumn("rejected", rejects(F.col("pd"), saved.threshold))
         writer = changes.writeStream.outputMode("update").foreachBatch(self._table.write)
@@ -104,7 +105,8 @@ class DuplicateGroups:
             (F.count("*") - 1).alias("n_duplicates"),
             F.count_if(named(label) == 1).alias("n_bad"),
         )
-        writer = groups.where(F.col("n_duplicates") > 0).writeStream.outputMode("update").foreachBatch(self._table.write)
+        repeated = groups.where(F.col("n_duplicates") > 0)
+        writer = repeated.writeStream.outputMode("update").foreachBatch(self._table.write)
         return start(rows.sparkSession, writer, self.folder, every)
 
     def read(self, spark: SparkSession) -> DataFrame:

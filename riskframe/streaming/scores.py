@@ -71,10 +71,12 @@ class CurrentThresholds:
         by = ["model_name"]
 
         def refresh(histogram: DataFrame, batch_id: int) -> None:
-            self._table.write(best_on_grid(grid_outcomes(histogram, by, settings.cost_fp, settings.cost_fn), by), batch_id)
+            outcomes = grid_outcomes(histogram, by, settings.cost_fp, settings.cost_fn)
+            self._table.write(best_on_grid(outcomes, by), batch_id)
 
         running = grid_histogram(labelled_scores(log, "score", label), by)
-        return start(log.sparkSession, running.writeStream.outputMode("complete").foreachBatch(refresh), self.folder, every)
+        writer = running.writeStream.outputMode("complete").foreachBatch(refresh)
+        return start(log.sparkSession, writer, self.folder, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """model_name, n_rows, business_threshold, total_cost, f1_threshold and f1."""

@@ -43,14 +43,15 @@ def write_awkward_tables(folder: Path) -> None:
         chance.shuffle(rows)
         table = pa.Table.from_pylist(rows)
         fields = [
-            (field.name, pa.int32() if field.name in narrow else pa.float64() if field.type == pa.null() else field.type)
+            (field.name, pa.int32() if field.name in narrow else {pa.null(): pa.float64()}.get(field.type, field.type))
             for field in table.schema
         ]
         pq.write_table(table.cast(pa.schema(fields)), folder / f"{name}.parquet")
 
 
 def _moment(chance: random.Random) -> datetime | None:
-    return chance.choice([None, *(datetime(2024, 1, 31, 23, 59, 59) + timedelta(days=n, seconds=n) for n in (0, 1, 29))])
+    end_of_january = datetime(2024, 1, 31, 23, 59, 59)
+    return chance.choice([None, *(end_of_january + timedelta(days=n, seconds=n) for n in (0, 1, 29))])
 
 
 def _form(chance: random.Random, unseen: bool = False) -> dict:
@@ -170,7 +171,8 @@ def _bureau_matrix(chance: random.Random) -> list[dict]:
             "x_08": 1.0 if index == 1 else None,
         }
         split_name = "holdout" if index % 24 == 0 else "test" if index % 5 == 0 else "train"
-        rows.append({"loan_id": BIG_ID + index, "split_name": split_name, "default_12m": int(chance.random() < signal), **x})
+        label = int(chance.random() < signal)
+        rows.append({"loan_id": BIG_ID + index, "split_name": split_name, "default_12m": label, **x})
     return rows
 
 
@@ -254,9 +256,10 @@ def _saved_models(chance: random.Random) -> tuple[list[dict], list[dict]]:
         for tree_no, depth in enumerate(depths):
             tree: list[dict] = []
             grow(tree, 1000, depth)
-            nodes += [{"node_id": len(nodes) + at, "model_name": name, "tree_no": tree_no, **node} for at, node in enumerate(tree)]
+            place = {"model_name": name, "tree_no": tree_no}
+            nodes += [{"node_id": len(nodes) + at, **place, **node} for at, node in enumerate(tree)]
     models = [
-        {"model_name": name, "base_margin": -0.25, "threshold": 0.4, "features": features, "saved_at": datetime(2026, 1, 1)}
+        dict(model_name=name, base_margin=-0.25, threshold=0.4, features=features, saved_at=datetime(2026, 1, 1))
         for name in ("champion", "Flat", "flat")
     ]
     return models, nodes

@@ -92,7 +92,8 @@ def hybrid_threshold(labels, scores) -> float | None:
 def sharp_drop_index(ginis: list[float]) -> int:
     changes = np.diff(ginis)
     gain, loss = changes.argmax() + 1, changes.argmin() + 1
-    rises = [at for at in range(1, len(ginis)) if (ginis[at] / ginis[at - 1] - 1 > 0.05 if ginis[at - 1] else ginis[at] > 0)]
+    pairs = enumerate(zip(ginis, ginis[1:]), 1)
+    rises = [at for at, (before, after) in pairs if (after / before - 1 > 0.05 if before else after > 0)]
     candidate = max([gain, *rises[:1]])
     return int(candidate if candidate > loss else loss - 1)
 
@@ -131,7 +132,8 @@ class SavedTrees:
             left_share = np.where(np.isfinite(value), value <= node.cut, node.missing_left)
             if known is not None:
                 left_share = np.where(known[node.feature], left_share, tree[node.left_no].cover / node.cover)
-            return left_share * expected(tree, tree[node.left_no]) + (1 - left_share) * expected(tree, tree[node.right_no])
+            left, right = expected(tree, tree[node.left_no]), expected(tree, tree[node.right_no])
+            return left_share * left + (1 - left_share) * right
 
         return self.base_margin + sum(expected(tree, tree[0]) for tree in self.trees)
 

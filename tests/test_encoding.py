@@ -77,7 +77,8 @@ def test_text_needs_both_length_and_variety_above_the_limits(spark):
 
 def test_exactly_ninety_percent_missing_is_kept(spark):
     table = local_table(spark, [(1.0, None)] + [(None, None)] * 9, "sparse double, empty double")
-    assert {row.feature: row.kept for row in missing_shares(table, table.columns).collect()} == {"sparse": True, "empty": False}
+    shares = missing_shares(table, table.columns)
+    assert {row.feature: row.kept for row in shares.collect()} == {"sparse": True, "empty": False}
     with pytest.raises(InputError, match="no feature is left"):
         missing_shares(table, ["empty"])
 
