@@ -78,6 +78,6 @@ def local_surrogate_explanations(spark: SparkSession, data_dir: str) -> DataFram
 def model_analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the champion's eight-table report on all past applications, and return every number in it."""
     saved = champion(spark, data_dir)
-    matrix = application_matrix(spark, data_dir, saved.model.features)
+    matrix = application_matrix(spark, data_dir, saved.model.features, spread=True)
     reports_dir = output_dir or new_folder(spark, "reports")
     return analyze_model(matrix, saved.name, saved.model, saved.threshold, reports_dir).cells()

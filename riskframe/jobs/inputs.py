@@ -28,9 +28,12 @@ def bureau_matrix(spark: SparkSession, data_dir: str) -> FeatureMatrix:
     return FeatureMatrix.from_columns(loans, ["loan_id"], BUREAU_FEATURES, LABEL, keep=["split_name"])
 
 
-def application_matrix(spark: SparkSession, data_dir: str, features: Sequence[str]) -> FeatureMatrix:
+def application_matrix(
+    spark: SparkSession, data_dir: str, features: Sequence[str], spread: bool = False
+) -> FeatureMatrix:
     """Raw numeric features of the past applications, labelled."""
-    return FeatureMatrix.from_columns(read_table(spark, data_dir, "applications"), ["application_id"], features, LABEL)
+    applications = read_table(spark, data_dir, "applications", spread)
+    return FeatureMatrix.from_columns(applications, ["application_id"], features, LABEL)
 
 
 def message_matrix(spark: SparkSession, data_dir: str, features: Sequence[str]) -> FeatureMatrix:

@@ -25,6 +25,12 @@ def require_columns(available: Sequence[str], required: Sequence[str], role: str
         raise InputError(f"the input lacks the {role} {', '.join(absent)}")
 
 
+def refuse_reserved(columns: Sequence[str], reserved: Sequence[str]) -> None:
+    """Name every column that is called like one that the next step adds."""
+    if taken := [name for name in columns if name.lower() in reserved]:
+        raise InputError(f"rename or leave out the columns {', '.join(taken)}, whose names are needed for results")
+
+
 def require_features(rows: DataFrame, features: Sequence[str]) -> None:
     """There must be features, each of them a number, boolean or string column."""
     if not features:

@@ -1,7 +1,8 @@
 """Spark session set-up and small helpers that every layer shares."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -62,6 +63,16 @@ def collected(facts: DataFrame) -> DataFrame:
     return local_table(facts.sparkSession, facts.collect(), facts.schema.toDDL())
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for as long as the block lasts. Lost partitions are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run a few different Spark actions at the same time and return their results in order."""
     return run_concurrently(spark, lambda action: action(), actions, len(actions))

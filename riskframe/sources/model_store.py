@@ -12,6 +12,7 @@ from riskframe.functions.scores import rejects
 from riskframe.models.fitted import Fork, Leaf, LinearModel, Model, Node, TreeModel
 from riskframe.models.scoring import with_pd
 from riskframe.operators.matrix import FeatureMatrix
+from riskframe.operators.validation import refuse_reserved
 from riskframe.sources import storage
 from riskframe.sources.tables import read_table
 
@@ -77,6 +78,7 @@ class ModelBundle:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `pd` and `rejected` to a batch or stream of raw rows."""
+        refuse_reserved(rows.columns, ["values"])
         if self.encoder is None:
             matrix = FeatureMatrix.from_columns(rows, [], self.model.features, keep=rows.columns)
         else:

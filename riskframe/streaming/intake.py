@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskframe.functions.columns import named, quoted
 from riskframe.session import local_table
 from riskframe.sources.csv_records import Deliveries
-from riskframe.sources.deliveries import LINES_PER_BLOCK, deliveries_begun_by, delivery_ids, read_lines, restore_files
+from riskframe.sources.deliveries import LINES_PER_BLOCK, deliveries_begun_by, delivery_ids, restore_files
 from riskframe.sources.storage import escape_pattern, move_into, temporary_tables
 from riskframe.sources.tables import ANY_FILE_AGE
 from riskframe.streaming.sinks import BatchTable, start
@@ -85,6 +85,6 @@ class CsvIntake:
         if not paths:
             return
         with temporary_tables():
-            deliveries = Deliveries.from_lines(read_lines(arrivals.sparkSession, paths, self.id_type))
+            deliveries = Deliveries.from_files(arrivals.sparkSession, paths, self.id_type)
             verdicts = self.verdicts.write(deliveries.validate(self.label, list(self.types)), batch_id)
             self.records.write(deliveries.accepted(verdicts).records(self.label, self.types), batch_id)
