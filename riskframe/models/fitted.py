@@ -36,7 +36,7 @@ class Fork(NamedTuple):
 Node = Leaf | Fork
 
 
-class Split(Protocol):
+class Condition(Protocol):
     """Whatever divides rows as a `Fork` does."""
 
     feature: int
@@ -44,7 +44,7 @@ class Split(Protocol):
     missing_left: bool
 
 
-def goes_left(split: Split, columns: Sequence[np.ndarray]) -> np.ndarray:
+def goes_left(split: Condition, columns: Sequence[np.ndarray]) -> np.ndarray:
     """Which rows take the left side."""
     values = columns[split.feature]
     return ~(values > split.cut) if split.missing_left else values <= split.cut

@@ -41,7 +41,8 @@ class DecisionLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """message_id, application_id, pd, log_odds and rejected."""
-        return spark.read.parquet(f"{self.folder}/decisions")
+        schema = "message_id bigint, application_id bigint, pd double, log_odds double, rejected boolean"
+        return spark.read.schema(schema).parquet(f"{self.folder}/decisions")
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ class EncodedLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """message_id, slot and encoded_value."""
-        return spark.read.parquet(f"{self.folder}/encoded")
+        return spark.read.schema("message_id bigint, slot int, encoded_value double").parquet(f"{self.folder}/encoded")
 
 
 @dataclass(frozen=True)

@@ -3,9 +3,11 @@ import pandas as pd
 import pytest
 
 from riskframe.explain import shap
+from riskframe.explain.surrogate import Neighbourhood
 from riskframe.jobs import explanations
 from riskframe.jobs.inputs import champion
 from riskframe.models.training import FAMILIES, training_set
+from riskframe.session import local_table
 from tests.support import (
     SavedTrees,
     assert_rivals_logistic_regression,
@@ -127,3 +129,11 @@ def test_surrogate_weights_are_near_their_limit(spark, data_dir):
 def test_surrogates_are_repeatable(spark, awkward_dir):
     first, second = (sorted(explanations.local_surrogate_explanations(spark, awkward_dir).collect()) for _ in range(2))
     assert first == second
+
+
+def test_neighbours_are_drawn_even_where_a_deviation_overflowed(spark):
+    statistics = ", ".join(f"{name}_value double" for name in ("min", "max", "mean", "std"))
+    schema = f"feature string, edges array<double>, bin_no int, share double, {statistics}"
+    bins = local_table(spark, [("income", [1e300], 0, 1.0, 0.0, 1e300, 1e299, np.inf)], schema)
+    _, values = Neighbourhood.from_bins(bins, ["income"]).draw(np.random.default_rng(1), 100)
+    assert ((values >= 0) & (values <= 1e300)).all()

@@ -58,6 +58,13 @@ def test_arrival_order_restarts_and_replays_change_nothing(spark, awkward_dir, t
     assert_same_rows(result, run_sql(awkward_dir, statement))
 
 
+def test_a_log_is_empty_until_the_first_message_arrives(spark, awkward_dir, tmp_path):
+    data_dir = tmp_path / "tables"
+    shutil.copytree(awkward_dir, data_dir, ignore=shutil.ignore_patterns("incoming_applications.parquet"))
+    (data_dir / "incoming_applications.parquet").mkdir()
+    assert streams.stream_score_applications(spark, str(data_dir)).isEmpty()
+
+
 def test_the_intake_stores_typed_records(spark, awkward_dir, tmp_path):
     """The longest delivery is continued in more files than one batch announces."""
     types = {name: "double" if name in NUMERIC_FEATURES else "string" for name in DELIVERED_FEATURES}
