@@ -1,7 +1,7 @@
 """General building blocks for column expressions."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def constant(value: Sequence, data_type: str) -> Column:
-    """An array literal. `lit` would call into the JVM once per element."""
+def constant(value: Sequence | Mapping, data_type: str) -> Column:
+    """An array or map literal. `lit` would call into the JVM once per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

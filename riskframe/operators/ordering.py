@@ -37,6 +37,35 @@ def sliced_by_quantiles(rows: DataFrame, position: Column, slices_per_task: int
     return slicer.transform(placed).withColumn(SLICE, F.col(SLICE).cast("int")).drop("_position")
 
 
+def prefix_scan(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add to each row the named sums (0 at first) and maxima (null at first) over the earlier rows of its group.
+
+    The `order` columns may be of any sortable type; tied rows follow each other in any order. Choosing the
+    slices reads `rows` an extra time, so store them first if they are costly.
+    """
+    maxima = maxima or {}
+    scans = {name: F.sum(value) for name, value in sums.items()} | {n: F.max(value) for n, value in maxima.items()}
+    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()), "slices")
+    earlier_slices = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*((F.sum if name in sums else F.max)(name).over(earlier_slices).alias(name) for name in scans))
+    totals = sliced.groupBy(*by, SLICE).agg(*(scan.alias(name) for name, scan in scans.items()))
+    carries = materialize(totals.select(*by, SLICE, carried.alias("_carried")), "carries")
+
+    def combined(name: str) -> Column:
+        outer, inner = F.col("_carried")[name], scans[name].over(earlier_rows)
+        return F.zeroifnull(outer) + F.zeroifnull(inner) if name in sums else F.greatest(outer, inner)
+
+    scanned = join_groups(sliced, carries, [*by, SLICE]).withColumns({name: combined(name) for name in scans})
+    return scanned.drop(SLICE, "_carried")
+
+
 def running_totals(sliced: DataFrame, by: Sequence[str], order: str, weights: Mapping[str, Column]) -> DataFrame:
     """One row per group and distinct, non-null `order` value of sliced rows, with three sums of each weight.
 

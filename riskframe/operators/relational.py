@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The part of a lookup table that is sent to every task has at most this many rows.
+MAX_BROADCAST_KEYS = 20_000
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys the way `groupBy` forms groups: null is a key like any other."""
@@ -13,6 +16,19 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], frequency: str) -> DataFrame:
+    """Left-join rows to a stored table with one row per key, without sending a frequent key to a single task.
+
+    The table's `frequency` column tells how common each key is. The commonest keys are matched where the rows
+    lie, which for a short table is all of them. Only rows with rarer keys are shuffled.
+    """
+    if table.count() <= MAX_BROADCAST_KEYS:
+        return join_groups(rows, F.broadcast(table), keys, "left")
+    commonest = table.orderBy(F.desc(frequency), *keys).limit(MAX_BROADCAST_KEYS)
+    rare = join_groups(rows, F.broadcast(commonest.select(*keys)), keys, "left_anti")
+    return join_groups(rows, F.broadcast(commonest), keys).unionByName(join_groups(rare, table, keys, "left"))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is greatest by the `order` columns, null being least.
 

@@ -46,26 +46,45 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, name: str) -> DataFrame:
-    """Compute a frame once, store it in the shared folder and return a plain scan of it.
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Make a new folder in the shared one and return its full URI.
 
-    The result survives the loss of executors, has no lineage, and has a true size: a join broadcasts
-    it only while it is small, and otherwise shuffles with adaptive splitting of skewed keys.
-    The files are removed when the application ends, or sooner inside `temporary_tables`.
+    It is removed when the application ends, or sooner inside `temporary_tables`.
     """
-    path = new_folder(frame.sparkSession, name)
-    stored = write_table(frame, path)
-    file_system, location = _locate(frame.sparkSession, path)
+    file_system, location = _locate(spark, make_folder(spark, new_folder(spark, name)))
     if (made := _made_in_scope.get()) is None:
         file_system.deleteOnExit(location)
     else:
         made.append((file_system, location))
-    return stored
+    return location.toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that must not be there yet, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise InputError(f"the output folder already exists: {path}")
+    file_system.mkdirs(location)
+    return location.toString()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, which means the same on every machine."""
+    return _locate(spark, path)[1].toString()
+
+
+def materialize(frame: DataFrame, name: str) -> DataFrame:
+    """Compute a frame once, store it in a scratch folder and return a plain scan of it.
+
+    The result survives the loss of executors, has no lineage, and has a true size: a join broadcasts
+    it only while it is small, and otherwise shuffles with adaptive splitting of skewed keys.
+    """
+    return write_table(frame, f"{scratch_folder(frame.sparkSession, name)}/table")
 
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """On leaving the block, remove the tables that `materialize` made inside it; streams never end."""
+    """On leaving the block, remove the scratch folders and tables that were made inside it."""
     made: list = []
     token = _made_in_scope.set(made)
     try:
