@@ -14,7 +14,7 @@ import pyarrow as pa
 from riskframe.config import SEED
 from riskframe.errors import InputError
 from riskframe.llm.arrays import offsets_of, owners_of, portions, ranges_of
-from riskframe.llm.embeddings import Spellings
+from riskframe.llm.embeddings import Spellings, home_entries
 from riskframe.llm.recurrent import Adam, Weights, forward, initial_weights, sigmoid
 from riskframe.llm.words import ASCII_NON_ALPHANUMERIC, RunHashes, Words, alphabet
 
@@ -23,6 +23,10 @@ WORDS_AT_ONCE = 1 << 15
 PADDING = -1
 # Texts whose runs of this many words have the same least hash are near copies, and count once in training.
 COPY_RUN_WORDS = 5
+# Words and n-grams in fewer training texts get no embedding of their own.
+LEAST_TEXTS = 3
+# A stem is better attested by a text that has it in several different words, up to this many.
+MAX_WORDS_PER_TEXT = 2
 _ALPHABET = alphabet(ASCII_NON_ALPHANUMERIC, lower_case=True)
 
 
@@ -37,7 +41,7 @@ class ClassifierSettings:
 
     window_words: int = 24
     stride_words: int = 18
-    table_bits: int = 21
+    table_bits: int = 19
     embedding_size: int = 3
     hidden_size: int = 8
     n_passes: int = 3
@@ -95,9 +99,10 @@ class _Windows:
 
 @dataclass(frozen=True)
 class WindowClassifier:
-    """The embedding `table` and the `weights` of the network. Their size follows from the settings alone."""
+    """The embedding `table` with its `tags`, and the `weights` of the network. The settings alone fix their size."""
 
     settings: ClassifierSettings
+    tags: np.ndarray
     table: np.ndarray
     weights: Weights
 
@@ -110,8 +115,9 @@ class WindowClassifier:
         Without texts of both labels there is nothing to tell apart, and all texts score the base rate.
         """
         random = np.random.default_rng(settings.seed)
-        table = 0.01 * random.standard_normal((settings.embedding_size, 1 << settings.table_bits), np.float32)
-        model = cls(settings, table, initial_weights(2 * settings.embedding_size, settings.hidden_size, random))
+        tags = np.zeros(1 << settings.table_bits, np.uint32)
+        table = 0.01 * random.standard_normal((settings.embedding_size, len(tags) + 1), np.float32)
+        model = cls(settings, tags, table, initial_weights(2 * settings.embedding_size, settings.hidden_size, random))
         originals = _originals(texts)
         if len(np.unique(labels[originals])) == 2:
             model._train(texts.take(originals), labels[originals], random)
@@ -127,7 +133,7 @@ class WindowClassifier:
         words = Words.of(texts, _ALPHABET)
         numbers, distinct = words.numbered()
         windows = _Windows.over(numbers, words.firsts, self.settings)
-        logits = self._logits(windows, Spellings.of(distinct, self.settings.table_bits))
+        logits = self._logits(windows, Spellings.of(distinct).looked_up(self.tags))
         scores = np.zeros(len(texts))
         scores[words.counts > 0] = sigmoid(logits[windows.worst(logits)].astype(np.float64))
         return scores
@@ -139,7 +145,8 @@ class WindowClassifier:
     def _train(self, texts: pa.Array, labels: np.ndarray, random: np.random.Generator) -> None:
         settings = self.settings
         windows, spellings = _numbered_corpus(texts, settings)
-        self.table[0] += _label_evidence(windows, spellings, labels, self.table.shape[1])
+        self._fill_table(*_texts_by_label(windows, spellings, labels))
+        spellings = spellings.looked_up(self.tags)
         evidence = spellings.vectors(self.table[:1]).max(axis=0)
         first_guess = windows.scored(lambda words: evidence[words].max(axis=0))
         optimiser = Adam(self.weights, settings.learning_rate)
@@ -148,7 +155,20 @@ class WindowClassifier:
             worst = windows.worst(self._logits(windows, spellings) if done else first_guess)
             for _ in range(settings.steps_per_pass):
                 batch = np.concatenate([random.choice(side, settings.batch_size // 2) for side in sides])
-                self._step(optimiser, spellings, windows.words(worst[batch]), labels[batch], random)
+                words = windows.words(worst[batch])
+                # A few clean windows are made to stutter: harmless words stay so however often they are repeated.
+                stutter = np.arange(len(words)) // random.integers(1, len(words) + 1)
+                words[:, : len(batch) // 16] = words[stutter, : len(batch) // 16]
+                self._step(optimiser, spellings, words, labels[batch], random)
+
+    def _fill_table(self, hashes: np.ndarray, counts: np.ndarray) -> None:
+        """Give every entry to the most telling, or else the commonest, of the words and n-grams that want it."""
+        evidence, totals = _label_evidence(counts), counts.sum(axis=0)
+        common = np.flatnonzero(totals >= LEAST_TEXTS)
+        by_claim = common[np.lexsort((-totals[common], -evidence[common].round(1)))]
+        entries, firsts = np.unique(home_entries(hashes[by_claim], self.tags), return_index=True)
+        self.tags[entries] = hashes[by_claim[firsts]]
+        self.table[0, entries] += evidence[by_claim[firsts]]
 
     def _step(self, optimiser: Adam, spellings: Spellings, words: np.ndarray, labels: np.ndarray, random) -> None:
         settings, present = self.settings, words != PADDING
@@ -196,27 +216,35 @@ def _numbered_corpus(texts: pa.Array, settings: ClassifierSettings) -> tuple[_Wi
         counts.append(words.counts)
     corpus = pa.chunked_array(pieces).unify_dictionaries().combine_chunks()
     starts = range(0, len(corpus.dictionary), WORDS_AT_ONCE)
-    parts = [Spellings.of(corpus.dictionary.slice(start, WORDS_AT_ONCE), settings.table_bits) for start in starts]
+    parts = [Spellings.of(corpus.dictionary.slice(start, WORDS_AT_ONCE)) for start in starts]
     whole, grams, sizes = map(np.concatenate, zip(*((part.whole, part.grams, np.diff(part.offsets)) for part in parts)))
     windows = _Windows.over(corpus.indices.to_numpy(), offsets_of(np.concatenate(counts)), settings)
     return windows, Spellings(whole, grams, offsets_of(sizes))
 
 
-def _label_evidence(windows: _Windows, spellings: Spellings, labels: np.ndarray, table_size: int) -> np.ndarray:
-    """Per table entry, the log odds ratio of label 1 among the texts that use it, where chance cannot explain it.
+def _texts_by_label(windows: _Windows, spellings: Spellings, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of all words and n-grams, and per label how often the texts attest each."""
+    encoded = pa.array(np.concatenate([spellings.whole, spellings.grams])).dictionary_encode()
+    numbered = Spellings(*np.split(encoded.indices.to_numpy(), [len(spellings.whole)]), spellings.offsets)
+    counts = np.zeros((2, len(encoded.dictionary)), np.float32)
+    for label, (first, last) in zip(labels, pairwise(windows.firsts)):
+        used = numbered.take(np.unique(windows.numbers[first:last]))
+        held, n_words = np.unique(np.concatenate([used.whole, used.grams]), return_counts=True)
+        counts[label][held] += np.minimum(n_words, MAX_WORDS_PER_TEXT)
+    return encoded.dictionary.to_numpy(), counts
+
 
-    A likelihood-ratio test, corrected for the number of entries tested, fades out the rest.
+def _label_evidence(counts: np.ndarray) -> np.ndarray:
+    """Per word or n-gram, the log odds ratio of label 1 among the texts that hold it, unless chance explains it.
+
+    A likelihood-ratio test, corrected for the number of tests, fades out the rest.
     """
-    counts = np.zeros((2, table_size), np.float32)
-    for label, (first, last) in zip(labels, pairwise(windows.firsts)):
-        used = spellings.take(np.unique(windows.numbers[first:last]))
-        counts[label, np.concatenate([used.whole, used.grams])] += 1
     share = counts[1].sum() / counts.sum()
     tested = np.flatnonzero((counts[1] > 1) & (counts[1] * (1 - share) > counts[0] * share))
     clean, marked = counts[:, tested]
     own_share = marked / (marked + clean)
     surprise = marked * np.log(own_share / share) + clean * np.log(np.maximum(1 - own_share, 1e-9) / (1 - share))
     log_odds_ratio = np.log((marked / share + 2) / (clean / (1 - share) + 2))
-    evidence = np.zeros(table_size, np.float32)
+    evidence = np.zeros(counts.shape[1], np.float32)
     evidence[tested] = log_odds_ratio * sigmoid(surprise - np.log1p(len(tested)))
     return evidence / max(1.0, evidence.max() / 2)

@@ -1,7 +1,10 @@
-"""Word and character inputs of a text classifier, hashed so that no vocabulary is needed.
+"""Word and character inputs of a text classifier.
 
 A word's vector has two halves: the embedding of the whole word, and the element-wise maximum of the embeddings
 of its character n-grams. The second half recognises a known stem in a word that was never seen.
+
+Embeddings live in a hash table of fixed size. Each entry is tagged with the hash of the word or n-gram that owns
+it, so that a harmless word cannot inherit an insult's embedding. All others share the last entry.
 """
 
 from dataclasses import dataclass
@@ -18,11 +21,16 @@ GRAM_LENGTHS = (4, 5, 6, 8)
 _AT_SPACES = alphabet(b" ", lower_case=False)
 
 
+def home_entries(hashes: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """The only entry that each hash can own; the number of tags is a power of two."""
+    return (hashes & len(tags) - 1).view(np.int32)
+
+
 @dataclass(frozen=True)
 class Spellings:
-    """The entries of an embedding table that some distinct words use.
+    """Numbers that stand for some distinct words and for their n-grams: hashes at first, then table entries.
 
-    Word `w` uses the entry `whole[w]` and, for its n-grams, the entries `grams[offsets[w]:offsets[w + 1]]`.
+    Word `w` has the number `whole[w]`, and its n-grams have the numbers `grams[offsets[w]:offsets[w + 1]]`.
     """
 
     whole: np.ndarray
@@ -30,24 +38,33 @@ class Spellings:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, distinct: pa.Array, table_bits: int) -> "Spellings":
-        """For the distinct words as `Words.numbered` gives them, in any case."""
+    def of(cls, distinct: pa.Array) -> "Spellings":
+        """The 32-bit hashes for the distinct words as `Words.numbered` gives them, in any case."""
         words = Words.of(pc.utf8_lower(distinct.view(pa.large_string())), _AT_SPACES)
         framed, sizes = np.append(np.uint8(SPACE), words.data), np.diff(words.starts) + 1
         counts = np.maximum(sizes[:, None] - np.array(GRAM_LENGTHS) + 1, 0)
         counts[:, 0] = np.maximum(counts[:, 0], 1)
         lengths = np.repeat(np.minimum(sizes[:, None], GRAM_LENGTHS), counts.ravel())
         grams = load_bytes(framed, ranges_of(np.repeat(words.starts[:-1], len(GRAM_LENGTHS)), counts.ravel()), lengths)
-        whole, grams = ((hashes >> 64 - table_bits).astype(np.int32) for hashes in (words.hashes(), scrambled(grams)))
+        whole, grams = (hashes.astype(np.uint32) for hashes in (words.hashes(), scrambled(grams)))
         return cls(whole, grams, offsets_of(counts.sum(axis=1)))
 
+    def looked_up(self, tags: np.ndarray) -> "Spellings":
+        """The hashes turned into entries of a table with these tags."""
+
+        def entries(hashes: np.ndarray) -> np.ndarray:
+            homes = home_entries(hashes, tags)
+            return np.where(tags.take(homes) == hashes, homes, len(tags))
+
+        return Spellings(entries(self.whole), entries(self.grams), self.offsets)
+
     def take(self, numbers: np.ndarray) -> "Spellings":
         """The spellings of some of the words."""
         counts = self.offsets[numbers + 1] - self.offsets[numbers]
         return Spellings(self.whole[numbers], self.grams[ranges_of(self.offsets[numbers], counts)], offsets_of(counts))
 
     def vectors(self, table: np.ndarray) -> np.ndarray:
-        """One column per word, from a table with one column per hash value; then a column of zeros for padding."""
+        """One column per word, from a table with one column per entry; then a column of zeros for padding."""
         vectors = np.zeros((2 * len(table), len(self.whole) + 1), table.dtype)
         for feature, values in enumerate(table):
             vectors[feature, :-1] = values.take(self.whole)

@@ -52,11 +52,11 @@ def fit_toxicity(
 
 def toxicity(spark: SparkSession, model: WindowClassifier, text: Column | str = "text") -> Column:
     """The text's score from 0 to 1: that of its most toxic window. A null text or one without words scores 0."""
-    shipped = spark.sparkContext.broadcast((asdict(model.settings), model.table, model.weights))
+    shipped = spark.sparkContext.broadcast((asdict(model.settings), model.tags, model.table, model.weights))
 
     def scores(texts: pa.Array) -> pa.Array:
-        settings, table, weights = shipped.value
-        return pa.array(WindowClassifier(ClassifierSettings(**settings), table, weights).score(texts))
+        settings, *learned = shipped.value
+        return pa.array(WindowClassifier(ClassifierSettings(**settings), *learned).score(texts))
 
     return per_text(scores, "double")(F.make_valid_utf8(text))
 
