@@ -1,12 +1,17 @@
 """Connected components of a graph that is given as a table of links."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.documents import right_sized
 from riskframe.sources.storage import materialize
 
 LINKS = "node bigint, root bigint"
+LINKS_IN_MEMORY = 1 << 19
 
 
 def as_stars(links: np.ndarray) -> np.ndarray:
@@ -21,25 +26,42 @@ def as_stars(links: np.ndarray) -> np.ndarray:
     return np.stack([nodes, nodes[root]])[:, root != np.arange(len(nodes))]
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def contracted(pieces: Iterable[np.ndarray], links_in_memory: int = LINKS_IN_MEMORY) -> Iterator[pa.RecordBatch]:
+    """A task's stream of links as stars, a bounded number at a time. Successive links of one node always meet."""
+    held, n_held = [np.empty((2, 0), np.int64)], 0
+    for links in pieces:
+        held.append(links)
+        if (n_held := n_held + links.shape[1]) > links_in_memory:
+            stars = as_stars(np.hstack(held))
+            may_go_on = stars[0] == links[0, -1]
+            yield pa.record_batch(list(stars[:, ~may_go_on]), ["node", "root"])
+            held, n_held = [stars[:, may_go_on]], 0
+    yield pa.record_batch(list(as_stars(np.hstack(held))), ["node", "root"])
+
+
+def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """From links between a `node` and a smaller `root`, give each linked node the least node it can reach.
 
-    The least node of a component has no row of its own. Large-star and small-star steps alternate until
-    nothing moves (Kiveris et al., "Connected Components in MapReduce and Beyond"), which takes about
-    log(n) passes. Each step is an aggregate and a join, so a node with many links is never gathered in one
-    task, and each pass is stored, so a lost executor costs one pass at most.
+    The least node of a component has no row of its own. Each pass moves links up to their root's root, then
+    brings each node's links together and shrinks them to stars (the large-star and small-star steps of
+    Kiveris et al., "Connected Components in MapReduce and Beyond"). That takes about log(n) passes. A root's
+    links are never gathered in one task, and each pass is stored, so a lost executor costs one pass at most.
     """
-    node, root, least = F.col("node"), F.col("root"), F.col("least")
-    links = materialize(links.withColumn("moved", F.lit(True)), "links")
-    while not links.where("moved").isEmpty():
-        above = links.groupBy(node.alias("root")).agg(F.min(root).alias("least"))
-        raised = links.join(above, "root", "left").select(
-            node, F.coalesce(least, root).alias("root"), least.isNotNull().alias("moved")
-        )
-        merged = raised.join(raised.groupBy(node).agg(F.min(root).alias("least")), "node").select(
-            F.when(root == least, node).otherwise(root).alias("node"),
-            least.alias("root"),
-            (F.col("moved") | (root != least)).alias("moved"),
-        )
-        links = materialize(merged.groupBy(node, root).agg(F.bool_or("moved").alias("moved")), "links")
-    return links.drop("moved")
+
+    def as_local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return contracted((np.stack(batch.columns) for batch in batches), links_in_memory)
+
+    links = materialize(links, "links")
+    n_links = links.count()
+    while True:
+        ends = links.union(links.select("root", F.lit(None)))
+        # In a finished star, a node that has a root occurs just once.
+        unsettled = ends.groupBy("node").agg(F.min("root").alias("above"), F.count("*").alias("n_ends"))
+        unsettled = unsettled.where(F.isnotnull("above") & (F.col("n_ends") > 1)).select("node", "above")
+        unsettled = materialize(right_sized(unsettled, n_links), "unsettled-nodes")
+        if unsettled.isEmpty():
+            return links
+        raised = links.join(unsettled.withColumnRenamed("node", "root"), "root", "left")
+        raised = right_sized(raised.select("node", F.coalesce("above", "root").alias("root")), n_links)
+        by_node = right_sized(raised.repartition("node").sortWithinPartitions("node"), n_links)
+        links = materialize(by_node.mapInArrow(as_local_stars, LINKS), "links")

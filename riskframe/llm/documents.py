@@ -10,6 +10,7 @@ from riskframe.llm.arrays import portions
 
 # Stands in for a null `doc_id`, which therefore sorts after every other.
 NO_ID = (1 << 63) - 1
+NARROW_ROWS_PER_TASK = 1 << 20
 
 
 def identity() -> Column:
@@ -31,6 +32,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def right_sized(rows: DataFrame, n_rows: int, rows_per_task: int = NARROW_ROWS_PER_TASK) -> DataFrame:
+    """A table of about `n_rows` narrow rows in no more tasks than they are worth, but in one per core at least.
+
+    Shuffle partitions are set to suit whole texts, and would give hashes a flood of tiny tasks and files.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // rows_per_task))
+
+
 def per_text(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function of a text, and maybe more columns, whose kernel gets a bounded portion at a time.
 

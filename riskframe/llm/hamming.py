@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import constant
-from riskframe.llm.components import LINKS, as_stars
+from riskframe.llm.components import LINKS, contracted
+from riskframe.llm.documents import right_sized
 from riskframe.sources.storage import materialize
 
 BITS = 64
@@ -28,7 +29,8 @@ TILE_SIZE = 16_384
 LEAST_CELL_SIZE = 1024
 MAX_NEIGHBOUR_CELLS = 20_000
 PAIRS_IN_CACHE = 1 << 16
-LINKS_IN_MEMORY = 1 << 19
+# Each fingerprint is compared with thousands of others, so this many are work enough for a task.
+FINGERPRINTS_PER_TASK = 8192
 
 
 def hamming_links(
@@ -39,16 +41,17 @@ def hamming_links(
     A task passes on a spanning forest of what it found, so a dense group costs links in proportion to its
     size. `tile_size` and `n_fields` only shape the work.
     """
-    n_fields = n_fields or _field_count(fingerprints.count(), radius)
+    n_fingerprints = fingerprints.count()
+    n_fields = n_fields or _field_count(n_fingerprints, radius)
     base = _digit_base(n_fields, radius)
     placed = fingerprints.select("fingerprint", _cell(F.col("fingerprint"), n_fields, base).alias("cell"))
-    cells = materialize(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")), "cells")
+    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
     tiles = (
-        placed.join(cells, "cell")
+        placed.join(materialize(right_sized(cells, n_fingerprints), "cells"), "cell")
         .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), "n_tiles").alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
-    tiles = materialize(tiles, "tiles")
+    tiles = materialize(right_sized(tiles, n_fingerprints), "tiles")
 
     def other(table: DataFrame) -> DataFrame:
         return table.toDF(*(f"other_{name}" for name in table.columns))
@@ -59,10 +62,16 @@ def hamming_links(
         names.withColumn("step", F.explode(steps))
         .join(other(names), F.col("cell") + F.col("step") == F.col("other_cell"))
         .where((F.col("step") > 0) | (F.col("tile") <= F.col("other_tile")))
-        .join(tiles.hint("merge"), ["cell", "tile"])
-        .join(other(tiles).hint("merge"), ["other_cell", "other_tile"])
     )
-    return tile_pairs.select("members", "other_members").mapInArrow(lambda pairs: _forests(pairs, radius), LINKS)
+    for side in (tiles, other(tiles)):
+        loaded = tile_pairs.join(side.hint("merge"), side.columns[:2])
+        tile_pairs = right_sized(loaded, n_fingerprints, FINGERPRINTS_PER_TASK)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = ([tile.values.to_numpy() for tile in pair] for batch in batches for pair in zip(*batch.columns))
+        return contracted(links for left, right in sides for links in _near_pairs(left, right, radius))
+
+    return tile_pairs.select("members", "other_members").mapInArrow(compare, LINKS)
 
 
 def _field_count(n_fingerprints: int, radius: int) -> int:
@@ -99,19 +108,6 @@ def _steps(n_fields: int, radius: int, base: int) -> list[int]:
     return [rest * base + digit for digit in digits for rest in _steps(n_fields - 1, radius - abs(digit), base)]
 
 
-def _forests(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    found, n_found = [np.empty((2, 0), np.int64)], 0
-    for batch in batches:
-        for left, right in zip(*batch.columns):
-            for pairs in _near_pairs(left.values.to_numpy(), right.values.to_numpy(), radius):
-                found.append(pairs)
-                n_found += pairs.shape[1]
-                if n_found > LINKS_IN_MEMORY:
-                    yield pa.record_batch(list(as_stars(np.hstack(found))), ["node", "root"])
-                    found, n_found = found[:1], 0
-    yield pa.record_batch(list(as_stars(np.hstack(found))), ["node", "root"])
-
-
 def _near_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[np.ndarray]:
     """Compare two tiles in strips that fit the processor's cache."""
     height = max(1, PAIRS_IN_CACHE // len(right))

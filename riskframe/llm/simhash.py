@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from riskframe.errors import InputError
 from riskframe.llm.arrays import offsets_of
 from riskframe.llm.components import connected_components
-from riskframe.llm.documents import NO_ID, identity, per_text, unused_name
+from riskframe.llm.documents import NO_ID, identity, per_text, right_sized, unused_name
 from riskframe.llm.hamming import BITS, hamming_links
 from riskframe.llm.words import WHITESPACE, Words, alphabet
 from riskframe.sources.storage import materialize
@@ -44,7 +44,8 @@ def near_duplicate_components(
     Fingerprints link when at most `max_distance` bits differ, and `component_id` is the smallest `doc_id`
     that links reach. A null `doc_id` never names a component, unless the component has no other.
     """
-    return _with_keepers(docs, shingle_words, max_distance).select(
+    rows, rooted, keepers = _components(docs, shingle_words, max_distance)
+    return rows.join(rooted.join(keepers, "root"), "fingerprint").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.nullif(F.col("keeper.id"), F.lit(NO_ID)).alias("component_id"),
@@ -56,25 +57,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component: that with the smallest `doc_id`, once, however often it is repeated."""
     key, repeat = unused_name(docs, "identity"), unused_name(docs, "repeat")
-    rows = _with_keepers(docs, shingle_words, max_distance)
-    keepers = rows.where(F.col("identity") == F.col("keeper")).select(F.col("identity").alias(key)).distinct()
+    keepers = _components(docs, shingle_words, max_distance)[-1].select(F.col("keeper").alias(key))
     # Spark applies a limit on the row number before the shuffle too, so a row's repeats do not pile up.
     same_row = Window.partitionBy(key).orderBy(key)
     numbered = docs.withColumn(key, identity()).withColumn(repeat, F.row_number().over(same_row))
     return numbered.where(F.col(repeat) == 1).join(keepers, key, "left_semi").drop(key, repeat)
 
 
-def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's identity and fingerprint, and the least identity of its component. Copies are compared once."""
+def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's `fingerprint`, each distinct fingerprint's `root`, and each root's least identity, its `keeper`."""
     if not 0 <= max_distance <= BITS:
         raise InputError(f"the distance between fingerprints lies between 0 and {BITS} bits")
     rows = docs.select("doc_id", identity().alias("identity"), simhash("text", shingle_words).alias("fingerprint"))
     rows = materialize(rows, "simhashes")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")), "distinct-simhashes")
+    n_rows = rows.count()
+    distinct = rows.groupBy("fingerprint").agg(F.min("identity").alias("first"))
+    distinct = materialize(right_sized(distinct, n_rows), "distinct-simhashes")
     roots = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    keepers = materialize(rooted.groupBy("root").agg(F.min("first").alias("keeper")), "keepers")
-    return rows.join(rooted.join(keepers, "root").select("fingerprint", "keeper"), "fingerprint")
+    keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
+    return rows, rooted, materialize(right_sized(keepers, n_rows), "keepers")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

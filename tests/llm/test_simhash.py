@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from riskframe.llm.components import LINKS, connected_components
+from riskframe.llm.components import LINKS, connected_components, contracted
 from riskframe.llm.hamming import hamming_links
 from riskframe.llm.jobs import simhash_components
 from riskframe.llm.simhash import drop_near_duplicates, near_duplicate_components
@@ -76,6 +76,12 @@ def test_a_dense_group_does_not_emit_all_its_pairs(spark):
     assert set(least_reachable([value for value, in values], links).values()) == {3}
 
 
+def test_links_of_one_node_meet_even_when_memory_is_full_between_them():
+    pieces = [np.array([[8, 9], [1, 2]]), np.array([[9], [3]])]
+    stars = [tuple(row.values()) for batch in contracted(pieces, links_in_memory=1) for row in batch.to_pylist()]
+    assert sorted(stars) == [(3, 2), (8, 1), (9, 2)]
+
+
 def test_components_follow_long_chains_and_large_stars(spark, no_broadcasts):
     chain = random.Random(0).sample(range(100, 200), 24)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(500, 1500) if leaf != 1000), (7, 3), (7, 3)]
