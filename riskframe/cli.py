@@ -16,10 +16,11 @@ from riskframe.errors import InputError, TrainingError
 from riskframe.jobs.catalog import all_jobs
 from riskframe.operators.validation import resolve_features
 from riskframe.plans.build import build_from_csv, build_model
+from riskframe.plans.score import score_deliveries
 from riskframe.session import create_session
 from riskframe.sources.csv_records import LABEL_VALUES
 from riskframe.sources.model_store import ModelBundle
-from riskframe.sources.storage import read_parquet
+from riskframe.sources.storage import read_parquet, scratch_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -42,20 +43,25 @@ def _parser() -> argparse.ArgumentParser:
     spark.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     spark.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 
-    build = commands.add_parser("build", parents=[spark], help="build, save and report a model")
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--multiline", action="store_true", help="quoted fields of CSV files may hold line breaks")
+
+    build = commands.add_parser("build", parents=[spark, files], help="build, save and report a model")
     build.add_argument("input", help="a CSV file, a folder of them, or with --keys a Parquet table")
     build.add_argument("output", help="the folder for models and reports")
-    build.add_argument("--label", required=True, help="the column that holds 0 for good and 1 for bad")
-    build.add_argument("--label-values", nargs=2, default=LABEL_VALUES, metavar=("GOOD", "BAD"), help="in CSV files")
+    build.add_argument("--label", required=True, help="the column that tells good borrowers from bad")
+    build.add_argument("--label-values", nargs=2, metavar=("GOOD", "BAD"), help="by default 0 and 1")
     build.add_argument("--keys", nargs="+", help="the columns that identify a row of a Parquet table")
     build.add_argument("--features", nargs="+", help="the features; by default all other columns")
     build.add_argument("--exclude", nargs="+", default=[], help="columns to leave out, unless --features is given")
     build.add_argument("--settings", type=Path, help="a TOML file with the settings that differ from the defaults")
     build.set_defaults(command=_build)
 
-    score = commands.add_parser("score", parents=[spark], help="score raw rows with a saved model")
+    score = commands.add_parser("score", parents=[spark, files], help="score raw rows with a saved model")
     score.add_argument("model", help="the folder of a saved model")
-    score.add_argument("input", help="a Parquet table that holds the model's raw features")
+    score.add_argument("input", help="a Parquet table, or with --csv CSV files, holding the model's raw features")
+    score.add_argument("--csv", action="store_true", help="read CSV files, as for any input that ends in .csv")
+    score.add_argument("--keep", nargs="+", default=[], help="columns of the CSV files to copy into the result")
     score.add_argument("--save", help="a new Parquet folder for the result; by default its first rows are shown")
     score.set_defaults(command=_score)
 
@@ -76,10 +82,19 @@ def _build(options: argparse.Namespace) -> None:
     if options.keys:
         rows = read_parquet(spark, options.input)
         features = resolve_features(rows.columns, options.label, options.features, [*options.keys, *options.exclude])
-        build = build_model(rows, options.keys, features, options.label, options.output, settings)
+        build = build_model(rows, options.keys, features, options.label, options.output, settings, options.label_values)
     else:
-        columns = {"features": options.features, "exclude": options.exclude, "label_values": options.label_values}
-        build = build_from_csv(spark, options.input, options.label, options.output, settings=settings, **columns)
+        build = build_from_csv(
+            spark,
+            options.input,
+            options.label,
+            options.output,
+            options.features,
+            options.exclude,
+            label_values=options.label_values or LABEL_VALUES,
+            settings=settings,
+            multiline=options.multiline,
+        )
     summary = {
         "model_family": build.bundle.name,
         "test_auc": build.test_auc,
@@ -93,7 +108,14 @@ def _build(options: argparse.Namespace) -> None:
 
 def _score(options: argparse.Namespace) -> None:
     spark = _session(options)
-    _deliver(ModelBundle.load(spark, options.model).score(read_parquet(spark, options.input)), options.save)
+    bundle = ModelBundle.load(spark, options.model)
+    if options.csv or options.input.lower().endswith(".csv"):
+        folder = options.save or scratch_folder(spark, "scored-files")
+        scored = score_deliveries(spark, options.input, bundle, folder, options.keep, multiline=options.multiline)
+        if not options.save:
+            _deliver(scored, None)
+    else:
+        _deliver(bundle.score(read_parquet(spark, options.input)), options.save)
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -33,6 +33,11 @@ SEARCH_SPACES: Mapping[str, SearchSpace] = {
     },
 }
 
+# Shallow trees still see pairs of features, but do not chase noise as deep ones do on a few thousand rows.
+SELECTION_BOOSTER = {"n_trees": 30, "max_depth": 2, "learning_rate": 0.3, "min_leaf_rows": 30}
+# Segments and periods may be tiny, so their leaves may be too.
+SEGMENT_BOOSTER = {"n_trees": 30, "max_depth": 2, "learning_rate": 0.25, "min_leaf_rows": 5}
+
 
 @dataclass(frozen=True)
 class EncoderSettings:
@@ -46,19 +51,6 @@ class EncoderSettings:
     max_inline_categories: int = 500
 
 
-@dataclass(frozen=True)
-class RuleSettings:
-    """Size and regularisation of the boosted trees that are fitted from sums."""
-
-    n_trees: int = 200
-    learning_rate: float = 0.3
-    n_bins: int = 16
-    l2_penalty: float = 5.0
-    # A tree's gain behaves like a chi-squared statistic, so this keeps small tables from fitting noise.
-    min_gain: float = 5.0
-    n_passes: int = 3
-
-
 @dataclass(frozen=True)
 class SelectionSettings:
     """Floors of the two elimination stages and the model that they refit."""
@@ -67,10 +59,8 @@ class SelectionSettings:
     permutation_floor: int = 20
     n_shuffles: int = 10
     twin_correlation: float = 0.995
-    # A low bar for gains gives weak features a few trees too, so that they can be ranked.
-    rules: RuleSettings = RuleSettings(min_gain=2.0)
-    # With parameters of `fit_boosted_trees` here, MLlib refits every subset, at one pass per tree level.
-    booster: Mapping[str, float] | None = None
+    # Parameters of `fit_boosted_trees`.
+    booster: Mapping[str, float] = field(default_factory=lambda: SELECTION_BOOSTER)
     seed: int = SEED
 
 
@@ -80,10 +70,6 @@ class SearchSettings:
 
     spaces: Mapping[str, SearchSpace] = field(default_factory=lambda: SEARCH_SPACES)
     n_trials: int = 20
-    # Trials that differ only in their number of trees share one fit; 1 makes all trials independent.
-    sizes_per_fit: int = 4
-    # Boosted trees grown in the same passes over the rows; 1 grows them one by one, in far more passes.
-    trees_per_step: int = 25
     concurrent_fits: int = 8
     seed: int = SEED
 

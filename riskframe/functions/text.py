@@ -21,9 +21,3 @@ def terms_of(text: Column) -> Column:
     """All terms of the whole lower-cased text, repeats included."""
     lowered = F.lower(F.coalesce(text.cast("string"), F.lit(MISSING_TEXT)))
     return F.regexp_extract_all(lowered, F.lit(TERM_PATTERN), 0)
-
-
-def sort_position(text: Column) -> Column:
-    """A number that never falls as texts rise in code-point order; it serves to cut texts into ranges."""
-    leading_bytes = F.hex(F.substring(text.cast("binary"), 1, 6))
-    return F.conv(F.rpad(leading_bytes, 12, "0"), 16, 10).cast("double")

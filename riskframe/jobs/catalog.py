@@ -12,6 +12,7 @@ from riskframe.jobs import (
     evaluation,
     explanations,
     modelling,
+    monitoring,
     preparation,
     selection,
     streams,
@@ -28,6 +29,7 @@ _MODULES = (
     thresholds,
     explanations,
     attributions,
+    monitoring,
     streams,
 )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.encoding import kinds, onehot, scaling, tfidf
 from riskframe.encoding.encoder import FeatureEncoder
-from riskframe.operators.correlation import earlier_twins, pairwise_correlations
+from riskframe.encoding.redundancy import redundant_slots
 from riskframe.sources.tables import (
     APPLICATION_FEATURES,
     CATEGORY_FEATURES,
@@ -78,10 +78,9 @@ def encode_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redundant_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which encoded columns say the same as an earlier one, and can be left out of a model."""
-    encoder = _fitted_encoder(spark, data_dir)
-    encoded = encoder.encode(read_table(spark, data_dir, "applications", spread=True))
-    verdicts = earlier_twins(pairwise_correlations(encoded))
-    return verdicts.join(encoder.layout(spark), "slot").select("slot", "encoded_name", "max_abs_correlation", "kept")
+    applications = read_table(spark, data_dir, "applications", spread=True)
+    verdicts = redundant_slots(_fitted_encoder(spark, data_dir), applications)
+    return verdicts.select("slot", "encoded_name", "max_abs_correlation", "kept")
 
 
 def _fitted_encoder(spark: SparkSession, data_dir: str) -> FeatureEncoder:

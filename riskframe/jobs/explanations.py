@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from riskframe.explain import background, shap
 from riskframe.explain.surrogate import local_explanations
-from riskframe.jobs.inputs import application_matrix, bureau_matrix, champion, message_matrix
+from riskframe.jobs.inputs import application_matrix, bureau_matrix, champion, message_matrix, past_and_new
 from riskframe.models.training import fit_boosted_trees, training_set
 from riskframe.operators.splitting import uniform_sample
+from riskframe.plans.prepare import prepare
 from riskframe.plans.report import analyze_model
+from riskframe.plans.score import field_contributions
+from riskframe.sources.model_store import ModelBundle
 from riskframe.sources.storage import new_folder
-from riskframe.sources.tables import LABEL, NUMERIC_FEATURES, read_table
+from riskframe.sources.tables import APPLICATION_FEATURES, LABEL, NUMERIC_FEATURES, read_table
 
 SAMPLE_SIZE = 1000
 _KEY = ["application_id"]
@@ -35,6 +38,16 @@ def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return shap.attribution_rows(explained).select("loan_id", *_ATTRIBUTION, base_value, log_odds)
 
 
+def raw_feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit boosted trees on encoded applications, and trace every old and new one's log-odds to the form's fields."""
+    prepared = prepare(read_table(spark, data_dir, "applications", spread=True), _KEY, APPLICATION_FEATURES, LABEL)
+    train = prepared.matrix.split("train").materialized()
+    model = shap.with_covers(fit_boosted_trees(training_set(train)).without_unused_features(), train)
+    bundle = ModelBundle("boosted_trees", model, encoder=prepared.encoder)
+    traced = field_contributions(past_and_new(prepared.split.rows, data_dir), bundle, APPLICATION_FEATURES)
+    return traced.select("is_incoming", "row_id", LABEL, "split_name", "pd", "log_odds", "base_value", "contributions")
+
+
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every message that the champion rejects, the up to ten features that raised its risk most."""
     saved = champion(spark, data_dir)

@@ -41,6 +41,14 @@ def message_matrix(spark: SparkSession, data_dir: str, features: Sequence[str])
     return FeatureMatrix.from_columns(read_messages(spark, data_dir), ["message_id"], features, keep=["application_id"])
 
 
+def past_and_new(past: DataFrame, data_dir: str) -> DataFrame:
+    """Past applications and the new messages as one table, keyed by is_incoming and row_id."""
+    new = read_messages(past.sparkSession, data_dir)
+    past = past.withColumns({"is_incoming": F.lit(False), "row_id": F.col("application_id")})
+    new = new.withColumns({"is_incoming": F.lit(True), "row_id": F.col("message_id")})
+    return past.unionByName(new, allowMissingColumns=True)
+
+
 def score_log(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
     """The logged scores that are valid and labelled, of the named splits or of any."""
     scores = labelled_scores(read_table(spark, data_dir, "model_scores"), "score", LABEL)

@@ -8,6 +8,7 @@ from riskframe.operators import cleaning, splitting, validation
 from riskframe.operators.duplicates import flag_duplicates
 from riskframe.operators.statistics import string_profile
 from riskframe.plans.prepare import prepare
+from riskframe.sources.storage import new_folder, write_tables
 from riskframe.sources.tables import (
     APPLICATION_FEATURES,
     LABEL,
@@ -69,12 +70,12 @@ def split_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.stratified_split(applications, _KEY, APPLICATION_FEATURES, LABEL).distribution()
 
 
-def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every application split and encoded, with an encoder that has seen only the train rows.
 
-    The names of the slots are in the metadata of the column `encoded`, under 'names'.
+    The names of the slots are written to the table `layout` in `output_dir`.
     """
-    applications = read_table(spark, data_dir, "applications", spread=True)
-    matrix = prepare(applications, _KEY, APPLICATION_FEATURES, LABEL).matrix
-    table = matrix.rows.withColumnsRenamed({"label": LABEL, "values": "encoded"})
-    return table.withMetadata("encoded", {"names": list(matrix.features)})
+    prepared = prepare(read_table(spark, data_dir, "applications", spread=True), _KEY, APPLICATION_FEATURES, LABEL)
+    write_tables({"layout": prepared.matrix.features.layout}, output_dir or new_folder(spark, "training-table"))
+    encoded = prepared.encoder.encode(prepared.split.rows, "encoded")
+    return encoded.select(*_KEY, LABEL, "is_duplicate", "split_name", "encoded")

@@ -7,7 +7,7 @@ from riskframe.functions.numeric import finite
 from riskframe.jobs.inputs import application_matrix, bureau_matrix, champion
 from riskframe.models import importance
 from riskframe.models.elimination import Eliminator
-from riskframe.operators import correlation
+from riskframe.operators import collinearity, correlation
 from riskframe.operators.curves import mark_sharp_drop
 from riskframe.operators.statistics import describe_approximately
 from riskframe.plans import select
@@ -30,6 +30,11 @@ def drop_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlated_features(bureau_matrix(spark, data_dir).split("train"))
 
 
+def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well all other bureau attributes together explain each one, which pairwise correlations can miss."""
+    return collinearity.variance_inflation(bureau_matrix(spark, data_dir).split("train"))
+
+
 def split_count_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's features, ranked by how often its trees split on them."""
     return importance.split_count_importance(

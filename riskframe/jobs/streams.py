@@ -3,8 +3,6 @@
 Run one again with the same `output_dir` and it takes in only what has arrived since.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from riskframe.jobs.inputs import LOG_THRESHOLD, champion
 from riskframe.sources.storage import exists, new_folder
 from riskframe.sources.tables import (
     APPLICATION_FEATURES,
-    DELIVERED_FEATURES,
+    DELIVERED_TYPES,
     LABEL,
     NUMERIC_FEATURES,
     read_table,
@@ -24,18 +22,13 @@ from riskframe.streaming.intake import CsvIntake
 from riskframe.streaming.scores import CurrentThresholds, DailyImpact
 
 _FEED = "incoming_applications"
-_MAX_FILES_PER_BATCH = 1000
 
 
 def stream_csv_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the deliveries that have no verdict yet, validate them and append the usable ones for training."""
-    folder = output_dir or new_folder(spark, "csv-intake")
-    types = {name: "double" if name in NUMERIC_FEATURES else "string" for name in DELIVERED_FEATURES}
-    intake = CsvIntake(folder, LABEL, types, id_type="bigint")
-    n_landed = intake.land(read_table(spark, data_dir, "csv_lines"))
-    # A backlog is taken in over at least two batches, so that a stop halfway keeps what is done.
-    batch_size = min(max(math.ceil(n_landed / 2), 1), _MAX_FILES_PER_BATCH)
-    intake.follow(spark, batch_size).awaitTermination()
+    intake = CsvIntake(output_dir or new_folder(spark, "csv-intake"), LABEL, DELIVERED_TYPES, id_type="bigint")
+    intake.land(read_table(spark, data_dir, "csv_lines"))
+    intake.follow(spark).awaitTermination()
     return intake.read(spark)
 
 

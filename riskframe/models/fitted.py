@@ -8,7 +8,7 @@ import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 import numpy as np
 
@@ -36,15 +36,7 @@ class Fork(NamedTuple):
 Node = Leaf | Fork
 
 
-class Condition(Protocol):
-    """Whatever divides rows as a `Fork` does."""
-
-    feature: int
-    cut: float
-    missing_left: bool
-
-
-def goes_left(split: Condition, columns: Sequence[np.ndarray]) -> np.ndarray:
+def goes_left(split: Fork, columns: Sequence[np.ndarray]) -> np.ndarray:
     """Which rows take the left side."""
     values = columns[split.feature]
     return ~(values > split.cut) if split.missing_left else values <= split.cut
@@ -83,7 +75,7 @@ def leaf_numbers(tree: Node, columns: Sequence[np.ndarray]) -> np.ndarray:
         # Arithmetic has no branches to mispredict, which makes it several times faster than np.where.
         return right - goes_left(node, columns).view(np.uint8) * (right - left)
 
-    return reached(tree) if n_leaves > 1 else np.zeros(columns[0].shape[-1], int)
+    return reached(tree) if n_leaves > 1 else np.zeros(np.shape(columns)[-1], int)
 
 
 @dataclass(frozen=True, eq=False)
@@ -117,10 +109,6 @@ class TreeModel:
         """The default probability at these margins."""
         return np.clip(margin, 0.0, 1.0) if self.is_forest else sigmoid(margin)
 
-    def first_trees(self, n_trees: int) -> "TreeModel":
-        """The model that a fit stopping after this many trees gives."""
-        return replace(self, trees=self.trees[:n_trees])
-
     def split_counts(self) -> dict[str, int]:
         """How often the trees split on each feature."""
         counts = Counter(node.feature for tree in self.trees for node in nodes_of(tree) if isinstance(node, Fork))

@@ -15,7 +15,7 @@ from riskframe.functions.scores import clip_probability, log_odds, rejects
 from riskframe.models.fitted import Model
 from riskframe.operators.matrix import FeatureMatrix, from_columns, to_columns
 from riskframe.operators.ranking import Ranking
-from riskframe.sources.storage import materialize
+from riskframe.sources.storage import temporary_tables
 
 
 def default_probabilities(matrix: FeatureMatrix, models: Sequence[Model]) -> Column:
@@ -57,11 +57,11 @@ def scores_by_model(matrix: FeatureMatrix, models: Sequence[Model], keep: Sequen
 def auc_by_split(matrix: FeatureMatrix, models: Sequence[Model]) -> list[dict[str, float | None]]:
     """For each model, its exact AUC on every split of the matrix."""
     distinct = list(dict.fromkeys(models))
-    scores = materialize(scores_by_model(matrix, distinct, ["split_name", "label"]), "model-scores")
     aucs: dict[Model, dict] = {model: {} for model in distinct}
-    by = ["model_no", "split_name"]
-    for row in Ranking.of(scores, by).quality().select(*by, "auc").collect():
-        aucs[distinct[row.model_no]][row.split_name] = row.auc
+    scores, by = scores_by_model(matrix, distinct, ["split_name", "label"]), ["model_no", "split_name"]
+    with temporary_tables():
+        for row in Ranking.of(scores, by).quality().select(*by, "auc").collect():
+            aucs[distinct[row.model_no]][row.split_name] = row.auc
     return [aucs[model] for model in models]
 
 

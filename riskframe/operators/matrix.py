@@ -5,12 +5,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
 from riskframe.functions.columns import constant, each_element, named, quoted
-from riskframe.functions.numeric import finite
+from riskframe.functions.numeric import canonical, finite
 from riskframe.operators.validation import require_columns, require_features
 from riskframe.session import parallelism
 from riskframe.sources.storage import materialize
@@ -110,6 +111,14 @@ class FeatureMatrix:
         spread_out = (f"`values`[{slot}] AS {quoted(name)}" for slot, name in enumerate(self.features))
         return self.rows.selectExpr(*others, *spread_out)
 
+    def filled_vector(self, fill: float, repeated: Sequence[int], repeat_fill: float) -> Column:
+        """An MLlib vector: all features with `fill` in their gaps, then the sorted `repeated` slots with another."""
+        again = _array_of(f"`values`[{slot}]" for slot in repeated)
+        return array_to_vector(F.concat(
+            F.transform("values", lambda value: F.coalesce(canonical(value), F.lit(fill))),
+            F.transform(again, lambda value: F.coalesce(canonical(value), F.lit(repeat_fill))),
+        ))
+
     def by_name(self, per_slot: DataFrame) -> DataFrame:
         """A result about `cells`, with the `feature` in place of the slot."""
         return per_slot.withColumn("slot", self.feature_at(F.col("slot"))).withColumnRenamed("slot", "feature")

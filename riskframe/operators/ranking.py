@@ -53,8 +53,9 @@ class Ranking:
 
     @classmethod
     def of(cls, scores: DataFrame, by: Sequence[str]) -> "Ranking":
-        """Order the scores of all groups, however large one of them is."""
-        sliced = sliced_by_quantiles(counted(scores), F.col("score"))
+        """Order the scores of all groups, however large one of them is. They are read once; ties are stored as one."""
+        ties = counted(scores).groupBy(*by, "score").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        sliced = sliced_by_quantiles(materialize(ties, "score-ties"), F.col("score"))
         return cls(running_totals(sliced, by, "score", {"good": F.col("good"), "bad": F.col("bad")}), by)
 
     def materialized(self) -> "Ranking":

@@ -60,6 +60,16 @@ def resolve_features(
     return resolved
 
 
+def with_binary_label(rows: DataFrame, label: str, label_values: Sequence) -> DataFrame:
+    """The rows with the label as 0 for the first of two values (good) and 1 for the second; a third is refused."""
+    require_columns(rows.columns, [label], "label column")
+    good, bad = (F.lit(value).try_cast(rows.schema[label].dataType) for value in label_values)
+    binary = F.when(named(label) == good, 0).when(named(label) == bad, 1)
+    if other := rows.where(named(label).isNotNull() & binary.isNull()).select(named(label)).first():
+        raise InputError(f"the label {label} holds {other[0]!r} besides {label_values[0]!r} and {label_values[1]!r}")
+    return rows.withColumn(label, binary)
+
+
 def class_distribution(rows: DataFrame, label: str) -> DataFrame:
     """Rows and share per class, after checking that the label is never null and holds both 0 and 1."""
     require_columns(rows.columns, [label], "label column")

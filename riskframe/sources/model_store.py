@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from riskframe.encoding.encoder import FeatureEncoder
 from riskframe.errors import InputError
-from riskframe.functions.scores import rejects
 from riskframe.models.fitted import Fork, Leaf, LinearModel, Model, Node, TreeModel
-from riskframe.models.scoring import with_pd
+from riskframe.models.scoring import decide
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.validation import refuse_reserved
 from riskframe.sources import storage
@@ -76,14 +75,29 @@ class ModelBundle:
     threshold: float | None = None
     encoder: FeatureEncoder | None = None
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add `pd` and `rejected` to a batch or stream of raw rows."""
+    @classmethod
+    def find(cls, spark: SparkSession, data_dir: str, model: str) -> "ModelBundle":
+        """A model of the table saved_models by its name, or one that a build saved by the path of its folder."""
+        if "/" in model:
+            return cls.load(spark, model)
+        saved = read_saved_model(spark, data_dir, model)
+        return cls(saved.name, saved.model, saved.threshold)
+
+    @property
+    def input_types(self) -> dict[str, str]:
+        """The raw columns that scoring reads, each with its type: double, boolean or string."""
+        return dict(self.encoder.input_types) if self.encoder else dict.fromkeys(self.model.features, "double")
+
+    def matrix(self, rows: DataFrame) -> FeatureMatrix:
+        """Raw rows, with all their columns, in the form that the model takes."""
         refuse_reserved(rows.columns, ["values"])
         if self.encoder is None:
-            matrix = FeatureMatrix.from_columns(rows, [], self.model.features, keep=rows.columns)
-        else:
-            matrix = FeatureMatrix(self.encoder.encode(rows), self.encoder.names(rows.sparkSession), keys=())
-        return with_pd(matrix, self.model).withColumn("rejected", rejects(F.col("pd"), self.threshold)).drop("values")
+            return FeatureMatrix.from_columns(rows, [], self.model.features, keep=rows.columns)
+        return self.encoder.matrix(rows, keep=rows.columns)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `pd` (kept off 0 and 1), `log_odds` and `rejected` to a batch or stream of raw rows."""
+        return decide(self.matrix(rows), self.model, self.threshold)
 
     def save(self, spark: SparkSession, models_dir: str) -> str:
         """Write `<models_dir>/<name>/model.json` and return its folder.

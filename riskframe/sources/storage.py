@@ -5,7 +5,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -144,14 +144,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def move_into(spark: SparkSession, paths: Iterable[str], folder: str) -> None:
-    """Move files or folders into a folder of the same file system, where each then appears at once."""
-    file_system, target = _locate(spark, folder)
+def files_of(scan: DataFrame) -> DataFrame:
+    """The `path` of every file behind a scan, empty ones too, straight from Spark's own index of them."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into a folder of the same file system, where it then appears at once."""
+    (file_system, target), source = _locate(spark, folder), _locate(spark, path)[1]
     file_system.mkdirs(target)
-    for path in paths:
-        source = _locate(spark, path)[1]
-        if not file_system.rename(source, target.suffix(f"/{source.getName()}")):
-            raise OSError(f"cannot move {path} into {folder}")
+    if not file_system.rename(source, target.suffix(f"/{source.getName()}")):
+        raise OSError(f"cannot move {path} into {folder}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

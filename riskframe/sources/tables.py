@@ -20,6 +20,7 @@ CATEGORY_FEATURES = _features(1, 2, 3, 24, 26)
 TEXT_FEATURES = _features(21, 22)
 TYPED_NUMBER_FEATURES = _features(23, 24)
 DELIVERED_FEATURES = _features(*range(1, 22))
+DELIVERED_TYPES = {name: "double" if name in NUMERIC_FEATURES else "string" for name in DELIVERED_FEATURES}
 BUREAU_FEATURES = tuple(f"x_{number:02d}" for number in range(1, 65))
 
 _FORM = ", ".join(

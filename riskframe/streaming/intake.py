@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.functions.columns import named, quoted
-from riskframe.session import local_table
 from riskframe.sources.csv_records import Deliveries
 from riskframe.sources.deliveries import LINES_PER_BLOCK, deliveries_begun_by, delivery_ids, restore_files
-from riskframe.sources.storage import escape_pattern, move_into, temporary_tables
+from riskframe.sources.storage import escape_pattern, exists, move_into, temporary_tables
 from riskframe.sources.tables import ANY_FILE_AGE
 from riskframe.streaming.sinks import BatchTable, start
 
+FILES_PER_BATCH = 1000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -45,19 +45,19 @@ class CsvIntake:
         columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in {**self.types, self.label: "int"}.items())
         return BatchTable(f"{self.folder}/records", f"file_id {self.id_type}, record_no bigint, {columns}")
 
-    def land(self, archive: DataFrame, lines_per_file: int = LINES_PER_BLOCK) -> int:
-        """Restore those archived deliveries to the landing folder that are not in it yet, and count them."""
-        spark = archive.sparkSession
-        landed = delivery_ids(spark, self.landing_dir)
-        known = local_table(spark, [(file_id,) for file_id in landed], "landed_id string")
-        fresh = archive.join(known, F.col("file_id").cast("string") == F.col("landed_id"), "left_anti")
-        staging_dir = f"{self.folder}/staging/{uuid.uuid4().hex}"
-        restore_files(fresh, staging_dir, lines_per_file)
-        staged = [f"{staging_dir}/file_id={file_id}" for file_id in delivery_ids(spark, staging_dir)]
-        move_into(spark, staged, self.landing_dir)
-        return len(staged)
+    def land(self, archive: DataFrame, lines_per_file: int = LINES_PER_BLOCK) -> None:
+        """Restore those archived deliveries to the landing folder that are not in it yet; one move lands them all."""
+        spark, staging_dir = archive.sparkSession, f"{self.folder}/staging/{uuid.uuid4().hex}"
+        if exists(spark, self.landing_dir):
+            landed = delivery_ids(spark, self.landing_dir).toDF("landed_id")
+            archive = archive.join(landed, F.col("file_id").cast("string") == F.col("landed_id"), "left_anti")
+        with temporary_tables():
+            restore_files(archive, staging_dir, lines_per_file)
+        move_into(spark, staging_dir, self.landing_dir)
 
-    def follow(self, spark: SparkSession, max_files_per_batch: int = 1000, every: str | None = None) -> StreamingQuery:
+    def follow(
+        self, spark: SparkSession, max_files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+    ) -> StreamingQuery:
         """Start or resume the flow over the landing folder.
 
         The stream only announces the paths of new files. Each batch reads them as splittable text, so

@@ -1,14 +1,18 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.config import EncoderSettings
 from riskframe.encoding.encoder import FeatureEncoder
 from riskframe.encoding.kinds import feature_kinds, missing_shares
 from riskframe.encoding.names import unique_names, with_encoded_names
+from riskframe.encoding.redundancy import redundant_slots
 from riskframe.errors import InputError, NotFittedError
 from riskframe.jobs import encoding
+from riskframe.models.training import fit_boosted_trees, training_set
 from riskframe.session import local_table
+from riskframe.sources.model_store import ModelBundle
 from riskframe.sources.tables import APPLICATION_FEATURES, read_messages, read_table
 from tests.plain_encoder import encode_plainly
 from tests.support import load, load_messages, to_pandas
@@ -53,6 +57,34 @@ def test_large_dictionaries_stay_tables_and_encode_the_same_after_saving(spark,
     assert sorted(map(tuple, loaded.layout(spark).collect())) == slots
 
 
+def test_twenty_thousand_codes_pass_through_encoding_training_and_the_redundancy_check(spark):
+    """Most codes occur once. The code 'c0' is common, goes with the branch 'north', and is where defaults are."""
+    is_common = F.col("id") > 20_500
+    rows = spark.range(1, 22_001).select(
+        F.concat(F.lit("c"), F.conv(F.when(is_common, 0).otherwise(F.col("id")), 10, 36)).alias("code"),
+        F.when(is_common, "north").otherwise(F.concat(F.lit("b"), F.col("id") % 3)).alias("branch"),
+        F.nullif(F.col("id") % 7, F.lit(0)).alias("amount"),
+        is_common.cast("int").alias("label"),
+        F.lit("train").alias("split_name"),
+    )
+    encoder = FeatureEncoder().fit(rows, ["code", "branch", "amount"])
+    training = training_set(encoder.matrix(rows, keep=["label", "split_name"]).materialized())
+    assert encoder.width == 20_501 + 4 + 1 and len(training.rows.first().features.values) <= 4
+    model = fit_boosted_trees(training, n_trees=2, max_depth=1).without_unused_features()
+    assert model.features == ("code_c0",)
+    assert ModelBundle("codes", model, 0.5, encoder).score(rows).where("rejected != (label = 1)").isEmpty()
+    verdicts = to_pandas(redundant_slots(encoder, rows))
+    assert len(verdicts) == encoder.width and verdicts.encoded_name[~verdicts.kept].tolist() == ["branch_north"]
+
+
+@pytest.mark.parametrize("features", [["a", "b"], ["x", "y"]], ids=["only numbers", "only categories"])
+def test_redundancy_needs_neither_numbers_nor_categories(spark, features):
+    rows = [(n, -2 * n, "pqr"[n % 3], "uvw"[n % 3]) for n in range(9)]
+    table = local_table(spark, rows, "a int, b int, x string, y string")
+    kept = [row.kept for row in redundant_slots(FeatureEncoder().fit(table, features), table).orderBy("slot").collect()]
+    assert kept == sorted([True, False] * (len(kept) // 2), reverse=True)
+
+
 def test_repeated_names_take_the_first_free_suffix():
     assert unique_names(["a", "a_3", "a", "a", "a_2", "A"]) == ["a", "a_3", "a_2", "a_4", "a_2_2", "A"]
 
@@ -87,7 +119,7 @@ def test_odd_column_names_and_texts_without_terms_are_encoded(spark):
     rows = [(n, "x" if n else "y", "a b c " + "! " * n) for n in range(25)]
     table = local_table(spark, rows, "`a.b` int, `feature` string, `value` string")
     encoder = FeatureEncoder().fit(table, table.columns)
-    assert encoder.names(spark) == ("a.b_num_scaled", "feature_x", "feature_y")
+    assert tuple(encoder.matrix(table).features) == ("a.b_num_scaled", "feature_x", "feature_y")
     assert encoder.encode(table).where("`a.b` = 6").first()["values"] == [0.25, 1.0, 0.0]
 
 
