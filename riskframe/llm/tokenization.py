@@ -7,13 +7,15 @@ met before. The ids are exactly those of encoding each text whole, which is what
 
 import json
 import os
+import re
 import string
-from itertools import compress
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from riskframe.errors import InputError
 from riskframe.llm.arrays import binary_array, offsets_of, ranges_of, utf8_bytes
@@ -23,6 +25,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A worker remembers at most this many pieces, of at most this length: about 100 MB.
 MAX_KNOWN_PIECES = 690_000
 MAX_KNOWN_BYTES = 48
+WORDS_PER_CALL = 256
+# Control characters, the space, and the bytes with which all white space beyond ASCII begins.
+_MAYBE_BLANK = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
+_SPACED_WORD = re.compile(b" [^" + _MAYBE_BLANK + b"]+")
 
 
 def default_tokenizer_path() -> str:
@@ -45,14 +51,17 @@ class TextEncoder:
         if not 0 <= end_id < 1 << 32:
             raise InputError("the end id must be an unsigned 32-bit number")
         definition = read_text(spark, path)
-        largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        parts = json.loads(definition)
-        self.end_id, self.dtype = end_id, "<u2" if largest_id < 1 << 16 else "<u4"
+        parts, vocabulary = json.loads(definition), Tokenizer.from_str(definition).get_vocab()
+        # A byte-level token is spelled with one character per byte.
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.end_id, self.dtype = end_id, "<u2" if max(end_id + 1, len(token_bytes)) <= 1 << 16 else "<u4"
         self._specials_as_text = specials_as_text
-        self._cuts_into_words = _is_plain_byte_level(parts)
+        self._cuts_into_words = _is_plain_byte_level(parts) and vocabulary.keys() >= set(ByteLevel.alphabet())
         self._added = [token["content"].encode() for token in parts["added_tokens"]]
         # A worker keeps a broadcast value between tasks, and with it the loaded tokenizer and the known pieces.
-        self._per_worker = spark.sparkContext.broadcast({"definition": definition, "known": {}})
+        state = {"definition": definition, "token_bytes": token_bytes, "known": {}}
+        self._per_worker = spark.sparkContext.broadcast(state)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has. A null text is empty."""
@@ -76,15 +85,32 @@ class TextEncoder:
     def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
         known = self._per_worker.value["known"]
         packed = list(map(known.get, pieces))
-        new = list(compress(range(len(pieces)), [ids is None for ids in packed]))
-        if len(known) + len(new) > MAX_KNOWN_PIECES:
-            known.clear()
-        words = [pieces[at].decode(errors="replace") for at in new]
-        for at, encoding in zip(new, self._tokenizer().encode_batch_fast(words, add_special_tokens=False)):
-            packed[at] = np.array(encoding.ids, self.dtype).tobytes()
-            if len(pieces[at]) <= MAX_KNOWN_BYTES:
-                known[pieces[at]] = packed[at]
-        return packed
+        new = [piece for piece, ids in zip(pieces, packed) if ids is None]
+        learned = self._packed_words(new) if self._cuts_into_words else {}
+        rest = [piece for piece in new if piece not in learned]
+        learned |= {piece: np.array(ids, self.dtype).tobytes() for piece, ids in zip(rest, self._ids_of(rest))}
+        if len(known) + len(learned) > MAX_KNOWN_PIECES:
+            # Common words were met early, so it is the later half that goes.
+            for _ in range(len(known) // 2):
+                known.popitem()
+        known.update(item for item in learned.items() if len(item[0]) <= MAX_KNOWN_BYTES)
+        return [learned[piece] if ids is None else ids for piece, ids in zip(pieces, packed)]
+
+    def _packed_words(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """Words that bring their own space are encoded many to a call, and parted again by their tokens' lengths."""
+        words = list(filter(_SPACED_WORD.fullmatch, pieces))
+        lines = list(map(b"".join, batched(words, WORDS_PER_CALL)))
+        if any(token in line for token in self._added for line in lines):
+            return {}
+        ids = np.fromiter(chain.from_iterable(self._ids_of(lines)), self.dtype)
+        token_starts = offsets_of(self._per_worker.value["token_bytes"][ids])
+        bounds = np.searchsorted(token_starts, offsets_of(list(map(len, words)))) * ids.itemsize
+        flat = ids.tobytes()
+        return {word: flat[low:high] for word, (low, high) in zip(words, pairwise(bounds.tolist()))}
+
+    def _ids_of(self, texts: list[bytes]) -> list[list[int]]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        return [encoding.ids for encoding in self._tokenizer().encode_batch_fast(decoded, add_special_tokens=False)]
 
     def _tokenizer(self) -> Tokenizer:
         state = self._per_worker.value
@@ -102,7 +128,8 @@ def _is_plain_byte_level(parts: dict) -> bool:
     """Whether nothing but the usual byte-level word pattern comes before a deterministic model."""
     splitter = parts["pre_tokenizer"] or {}
     by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return by_pattern and not (splitter["add_prefix_space"] or parts["normalizer"] or parts["model"].get("dropout"))
+    extras = (parts["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    return by_pattern and not (splitter["add_prefix_space"] or parts["normalizer"] or any(extras))
 
 
 def _word_boundaries(data: np.ndarray) -> np.ndarray:
@@ -116,9 +143,7 @@ def _word_boundaries(data: np.ndarray) -> np.ndarray:
         return np.frombuffer(data.tobytes().translate(bytes(code in members for code in range(256))), bool)
 
     letter, punctuation = among(string.ascii_letters.encode()), among(string.punctuation.encode())
-    # All white space beyond ASCII begins with one of these four bytes.
-    maybe_blank = among(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & ~maybe_blank[1:]
+    is_cut[:-2] = (data[:-1] == ord(" ")) & ~among(_MAYBE_BLANK)[1:]
     is_cut[1:-1] |= letter[:-1] & punctuation[1:] | (letter | punctuation)[:-1] & (data[1:] == ord("\n"))
     return is_cut
