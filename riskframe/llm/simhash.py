@@ -56,12 +56,13 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each component: that with the smallest `doc_id`, once, however often it is repeated."""
-    key, repeat = unused_name(docs, "identity"), unused_name(docs, "repeat")
-    keepers = _components(docs, shingle_words, max_distance)[-1].select(F.col("keeper").alias(key))
-    # Spark applies a limit on the row number before the shuffle too, so a row's repeats do not pile up.
-    same_row = Window.partitionBy(key).orderBy(key)
-    numbered = docs.withColumn(key, identity()).withColumn(repeat, F.row_number().over(same_row))
-    return numbered.where(F.col(repeat) == 1).join(keepers, key, "left_semi").drop(key, repeat)
+    *key, repeat = (unused_name(docs, name) for name in ("id", "digest", "repeat"))
+    keepers = _components(docs, shingle_words, max_distance)[-1].select("keeper.*").toDF(*key)
+    # With plain columns for a key, the window and the join share one shuffle of the texts. Spark applies the
+    # limit on the row number before that shuffle too, so a row's repeats do not pile up.
+    keyed = docs.withColumns({key[0]: identity()["id"], key[1]: identity()["digest"]})
+    numbered = keyed.withColumn(repeat, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+    return numbered.where(F.col(repeat) == 1).join(keepers, key).drop(*key, repeat)
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:

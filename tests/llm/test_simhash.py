@@ -47,8 +47,11 @@ def test_awkward_rows_match_brute_force(awkward_docs):
     assert rows_of(near_duplicate_components(awkward_docs)) == plain_components(awkward_rows())
 
 
-def test_one_row_of_each_group_stays_unchanged(awkward_docs):
-    kept = rows_of(drop_near_duplicates(awkward_docs))
+def test_one_row_of_each_group_stays_unchanged_after_one_shuffle_per_side(awkward_docs, no_broadcasts, capsys):
+    result = drop_near_duplicates(awkward_docs)
+    result.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    kept = rows_of(result)
     assert Counter(row[0] for row in kept.elements()) == Counter([1, 4, 5, 6, 7, 8, 8, None, -9, 1 << 40, 11])
     assert kept <= rows_of(awkward_docs)
 
