@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from riskframe.llm.arrays import offsets_of, owners_of, ranges_of, scrambled
 from riskframe.llm.words import SPACE, Words, alphabet, load_bytes
 
-# Lengths of the n-grams in UTF-8 bytes, counting a space on either side of the word.
-GRAM_LENGTHS = (4, 5, 6, 8)
+# Lengths of the n-grams in UTF-8 bytes, counting a space on either side of the word. Shorter ones would
+# find "rash" in "trash".
+GRAM_LENGTHS = (5, 6, 8)
 _AT_SPACES = alphabet(b" ", lower_case=False)
 
 
