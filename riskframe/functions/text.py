@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType
+
+from riskframe.functions.numeric import finite
 
 # A missing category or text is treated as this word.
 MISSING_TEXT = "nan"
@@ -11,9 +13,11 @@ TERM_PATTERN = r"[\p{L}\p{N}_]{2,}+"
 
 
 def category_of(value: Column, data_type: DataType) -> Column:
-    """The value's exact text; booleans read 'True' and 'False', and null reads 'nan'."""
+    """The value's exact text; booleans read 'True' and 'False', and null or a number that is not finite 'nan'."""
     if isinstance(data_type, BooleanType):
         value = F.when(value, "True").when(~value, "False")
+    elif isinstance(data_type, FloatType | DoubleType):
+        value = finite(value)
     return F.coalesce(value.cast("string"), F.lit(MISSING_TEXT))
 
 

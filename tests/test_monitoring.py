@@ -44,7 +44,8 @@ def _number_shift(*sides: pd.Series) -> tuple[float, int]:
 
 
 def _category_shift(*sides: pd.Series) -> tuple[float, int]:
-    past, new = (["nan" if pd.isna(value) else str(value) for value in values] for values in sides)
+    cleaned = (finite(values) if values.dtype == float else values for values in sides)
+    past, new = (["nan" if pd.isna(value) else str(value) for value in values] for values in cleaned)
     numbers = {category: number for number, category in enumerate(past)}
     new_bins = [numbers.get(category, -1) for category in new]
     return _psi([numbers[category] for category in past], new_bins), new_bins.count(-1)
