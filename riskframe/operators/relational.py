@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.sources.storage import materialize
+
 # The part of a lookup table that is sent to every task has at most this many rows.
 MAX_BROADCAST_KEYS = 20_000
 
@@ -19,12 +21,16 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], frequency: str) -> DataFrame:
     """Left-join rows to a stored table with one row per key, without sending a frequent key to a single task.
 
-    The table's `frequency` column tells how common each key is. The commonest keys are matched where the rows
-    lie, which for a short table is all of them. Only rows with rarer keys are shuffled.
+    The commonest keys are matched where the rows lie, which for a short table is all of them. Only rows with
+    rarer keys are shuffled. Keys are counted in the rows themselves, so this also holds for a key that the table
+    lacks. A stream cannot be counted; there the table's `frequency` column tells how common each key is.
     """
     if table.count() <= MAX_BROADCAST_KEYS:
         return join_groups(rows, F.broadcast(table), keys, "left")
-    commonest = table.orderBy(F.desc(frequency), *keys).limit(MAX_BROADCAST_KEYS)
+    counted = table if rows.isStreaming else rows.groupBy(*keys).agg(F.count("*").alias(frequency))
+    commonest = counted.orderBy(F.desc(frequency), *keys).limit(MAX_BROADCAST_KEYS)
+    if not rows.isStreaming:
+        commonest = materialize(join_groups(commonest.select(*keys), table, keys, "left"), "commonest-keys")
     rare = join_groups(rows, F.broadcast(commonest.select(*keys)), keys, "left_anti")
     return join_groups(rows, F.broadcast(commonest), keys).unionByName(join_groups(rare, table, keys, "left"))
 
