@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskframe.encoding.encoder import FeatureEncoder
 from riskframe.encoding.onehot import Categories
 from riskframe.functions.columns import constant
-from riskframe.operators.correlation import earlier_twins, pairwise_correlations
+from riskframe.operators.correlation import blockwise_correlations, earlier_twins
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.ordering import prefix_scan
 from riskframe.operators.statistics import cells_with_pivots, moments
@@ -43,7 +43,7 @@ def redundant_slots(encoder: FeatureEncoder, rows: DataFrame, twin_correlation:
     met = members.select("category", F.inline("values")).withColumn("other_group", group_of(F.col("slot")))
 
     own_slots = (constant(slots, "array<int>")[F.col(f"slot_{side}")] for side in "ab")
-    among_measures = pairwise_correlations(dense.rows).select(*own_slots, "correlation")
+    among_measures = blockwise_correlations(dense).select(*own_slots, "correlation")
     with_indicators = side_by_side(
         rows.sparkSession,
         lambda: _against_measures(counts, met.where(F.col("other_group").isNull()), dense, slots),
