@@ -1,7 +1,7 @@
 """Starting streams, and Parquet tables that a replayed micro-batch cannot corrupt."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from riskframe.sources import storage
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCHES_PER_PAGE = 100
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
@@ -42,6 +43,7 @@ class BatchTable:
     Every attempt at a batch writes a new folder and then a marker. Readers take one marked folder per
     batch, so half-written and replayed batches do no harm, and nothing is ever rewritten or removed. An
     upsert costs only its own rows; every `snapshot_every` batches a full snapshot keeps reading cheap.
+    Markers are filed in numbered pages, and no page older than the latest snapshot is opened.
     """
 
     path: str
@@ -57,7 +59,7 @@ class BatchTable:
             rows, kind = latest_per_key(self._scan(spark, batch_id).union(rows), self.keys, ["_batch"]), "snapshot"
         name = f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
         written = storage.write_table(rows, f"{self.path}/batches/{name}")
-        storage.write_text(spark, f"{self.path}/complete/{name}.done", "")
+        storage.write_text(spark, f"{self.path}/complete/{batch_id // BATCHES_PER_PAGE}/{name}.done", "")
         return written.drop("_batch")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
@@ -68,11 +70,19 @@ class BatchTable:
 
     def _scan(self, spark: SparkSession, before: int | None) -> DataFrame:
         folders: dict[int, str] = {}
-        for marker in storage.list_names(spark, f"{self.path}/complete"):
+        for marker in self._markers_newest_first(spark, before):
             number, kind, _ = marker.split("-")
             if marker.endswith(".done") and (before is None or int(number) < before):
+                folders.setdefault(int(number), f"{self.path}/batches/{marker.removesuffix('.done')}")
                 if kind == "snapshot":
-                    folders.clear()
-                folders[int(number)] = f"{self.path}/batches/{marker.removesuffix('.done')}"
+                    break
         schema = f"{self.schema}, _batch bigint"
         return spark.read.schema(schema).parquet(*folders.values()) if folders else local_table(spark, [], schema)
+
+    def _markers_newest_first(self, spark: SparkSession, before: int | None) -> Iterator[str]:
+        if before is None:
+            last_page = max(map(int, storage.list_names(spark, f"{self.path}/complete")), default=-1)
+        else:
+            last_page = (before - 1) // BATCHES_PER_PAGE
+        for page in range(last_page, -1, -1):
+            yield from reversed(storage.list_names(spark, f"{self.path}/complete/{page}"))

@@ -7,6 +7,7 @@ import pytest
 
 from riskframe.jobs import deliveries_sql, encoding_sql, modelling_sql, streams, streams_sql
 from riskframe.session import local_table
+from riskframe.sources import storage
 from riskframe.sources.tables import DELIVERED_TYPES, LABEL, read_table
 from riskframe.streaming.intake import CsvIntake
 from riskframe.streaming.sinks import BatchTable
@@ -101,3 +102,15 @@ def test_upserts_survive_replays_half_written_batches_and_snapshots(spark, tmp_p
     assert dict(table.read(spark).collect()) == {1: None, 2: "d", 3: "c"}
     assert dict(table.read(spark, before=1).collect()) == {1: "a", 2: "a"}
     assert len({Path(path).parent for path in table.read(spark).inputFiles()}) == 2
+
+
+def test_a_long_running_table_lists_no_markers_from_before_its_snapshot(spark, tmp_path, monkeypatch):
+    table = BatchTable(str(tmp_path), "key int, value int", keys=["key"], snapshot_every=50)
+    for batch_id, key in [(0, 1), (120, 2), (299, 3), (300, 2)]:
+        table.write(spark.sql(f"SELECT {key} AS key, {batch_id} AS value"), batch_id)
+    listed, list_names = [], storage.list_names
+    monkeypatch.setattr(storage, "list_names", lambda _, folder: listed.append(folder) or list_names(spark, folder))
+    assert dict(table.read(spark, before=301).collect()) == {1: 0, 2: 300, 3: 299}
+    assert listed == [f"{tmp_path}/complete/3", f"{tmp_path}/complete/2"]
+    assert dict(table.read(spark).collect()) == {1: 0, 2: 300, 3: 299}
+    assert dict(table.read(spark, before=299).collect()) == {1: 0, 2: 120}
