@@ -170,11 +170,16 @@ def format_conversations(
     return in_order.mapInArrow(formatted, schema)
 
 
+def oversized_conversations(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The `conv_id` of every conversation that may be cut into parts. All others are formatted as one row."""
+    sizes = turns.groupBy("conv_id").agg(F.sum(text_bytes() + TURN_BYTES).alias("size"))
+    return materialize(sizes.where(F.col("size") > part_bytes).drop("size"), "oversized-conversations")
+
+
 def _with_parts(rows: DataFrame, order: Sequence[str], part_bytes: int) -> DataFrame:
     """Number each turn by the bytes before it. Only oversized conversations need that to be added up."""
     size = text_bytes() + TURN_BYTES
-    sizes = rows.groupBy("conv_id").agg(F.sum(size).alias("size"))
-    oversized = materialize(sizes.where(F.col("size") > part_bytes).drop("size"), "oversized-conversations")
+    oversized = oversized_conversations(rows, part_bytes)
     parts = join_groups(rows, oversized, ["conv_id"], "left_anti").withColumn("before", F.lit(0))
     if not oversized.isEmpty():
         long_ones = join_groups(rows, oversized, ["conv_id"], "left_semi")
