@@ -66,6 +66,11 @@ def make_matrix(spark, values: np.ndarray, labels, splits=None) -> FeatureMatrix
     return FeatureMatrix(table, tuple(f"f{index:02d}" for index in range(values.shape[1])), ("id",))
 
 
+def n_jobs_so_far(spark) -> int:
+    """How many Spark jobs the session has started."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
 def pair_auc(labels, scores) -> float | None:
     """The share of bad-good pairs that the bad row wins, from all pairs."""
     labels, scores = np.asarray(labels), np.asarray(scores)
