@@ -41,8 +41,8 @@ def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit boosted trees on encoded applications, and trace every old and new one's log-odds to the form's fields."""
     prepared = prepare(read_table(spark, data_dir, "applications", spread=True), _KEY, APPLICATION_FEATURES, LABEL)
-    train = prepared.matrix.split("train").materialized()
-    model = shap.with_covers(fit_boosted_trees(training_set(train)).without_unused_features(), train)
+    training = training_set(prepared.matrix)
+    model = shap.with_covers(fit_boosted_trees(training).without_unused_features(), training.matrix)
     bundle = ModelBundle("boosted_trees", model, encoder=prepared.encoder)
     traced = field_contributions(past_and_new(prepared.split.rows, data_dir), bundle, APPLICATION_FEATURES)
     return traced.select("is_incoming", "row_id", LABEL, "split_name", "pd", "log_odds", "base_value", "contributions")
